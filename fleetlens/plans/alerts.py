@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import alerts as al
 from fleetlens.plans.defaults import FLEET_THRESHOLD, MIN_SEVERITY, NOW
+from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import read_table
 
 
@@ -25,22 +26,28 @@ class Cycle:
         self.now = now
         sid = self.snapshots.select(F.max("snapshot_id")).scalar() if snapshot_id is None else F.lit(snapshot_id)
         self.snapshot_id = sid
-        self.problems, self.incidents, self.membership = al.correlate(
-            self.snapshots, self.triggers, min_severity, fleet_threshold, snapshot_id=sid)
+        problems, _, _ = al.correlate(self.snapshots, self.triggers, min_severity, fleet_threshold, snapshot_id=sid)
+        self.problems = cut_lineage(problems)
+        self.incidents = cut_lineage(al.correlate_incidents(self.problems, fleet_threshold))
+        self.membership = cut_lineage(al.incident_membership(self.problems))
 
     def open_problems(self) -> DataFrame:
         return al.unresolved_problems(self.snapshots, 0, self.snapshot_id)
 
-    def neighbours(self) -> DataFrame:
-        return al.host_neighbours(self.incidents, self.membership, self.open_problems(), self.triggers)
+    def neighbours(self, incidents: DataFrame | None = None) -> DataFrame:
+        inc = self.incidents if incidents is None else incidents
+        return al.host_neighbours(inc, self.membership, self.open_problems(), self.triggers)
 
-    def metric_summary(self, hours: int = 6, cap: int = 200) -> DataFrame:
-        return al.recent_metric_summary(self.incidents, self.membership, self.problems, self.items,
+    def metric_summary(self, incidents: DataFrame | None = None, hours: int = 6, cap: int = 200) -> DataFrame:
+        inc = self.incidents if incidents is None else incidents
+        return al.recent_metric_summary(inc, self.membership, self.problems, self.items,
                                         self.history, self.now, hours, cap)
 
-    def context(self) -> DataFrame:
-        return al.incident_context(self.incidents, self.membership, self.problems,
-                                   self.neighbours(), self.metric_summary())
+    def context(self, incidents: DataFrame | None = None) -> DataFrame:
+        """Evidence records, for all incidents or only the given ones."""
+        inc = self.incidents if incidents is None else incidents
+        return cut_lineage(al.incident_context(inc, self.membership, self.problems,
+                                               self.neighbours(inc), self.metric_summary(inc)))
 
     def seen(self) -> DataFrame:
         return al.seen_before(self.snapshots, self.snapshot_id, self.min_severity)

@@ -10,6 +10,7 @@ from fleetlens.functions.columns import ntz_literal
 from fleetlens.operators import triage as tr
 from fleetlens.plans.alerts import Cycle
 from fleetlens.plans.defaults import LOADED_AT
+from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import read_table
 
 
@@ -21,7 +22,7 @@ class Triage:
         self.context = cycle.context() if context is None else context
         self.requests = tr.triage_requests(self.context, cycle.membership)
         self.answers = tr.run_triage_from_table(self.requests, cycle.replies)
-        self.records = tr.triage_records(self.answers, self.context)
+        self.records = cut_lineage(tr.triage_records(self.answers, self.context))
 
     def report(self) -> DataFrame:
         return tr.report_messages(self.context, self.records)

@@ -87,3 +87,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with
+    its lineage cut, for results that several later steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

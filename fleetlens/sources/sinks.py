@@ -7,6 +7,7 @@ new version, and a job never overwrites a folder that its own plan reads.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,24 +38,46 @@ def write_table(df: DataFrame, destination: str, path: str, fmt: str = "parquet"
     return spark.createDataFrame([(destination, int(rows))], "table string, rows_written bigint")
 
 
-_POINTER = T.StructType([T.StructField("version", T.StringType())])
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+_POINTER = T.StructType([T.StructField("version", T.StringType()), T.StructField("seq", T.LongType())])
 
 
 class VersionedStore:
-    """Tables published as immutable versions under one folder."""
+    """Tables published as immutable versions under one folder.
+
+    Publishing appends a pointer row; the newest row names the current
+    version. Nothing is deleted or overwritten, so a crash at any moment
+    leaves either the old or the new version current.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
 
     def _pointer_path(self, name: str) -> str:
-        return f"{self.location}/{name}/_current"
+        return f"{self.location}/{name}/_pointers"
 
     def current_version(self, name: str) -> str | None:
-        try:
-            row = self.spark.read.schema(_POINTER).json(self._pointer_path(name)).first()
-        except Exception:
+        pointer = self._pointer_path(name)
+        if not path_exists(self.spark, pointer):
             return None
+        row = (self.spark.read.schema(_POINTER).json(pointer)
+               .agg(F.max_by("version", "seq").alias("version")).first())
         return None if row is None else row["version"]
 
     def stage(self, df: DataFrame, name: str, version: str | None = None) -> str:
@@ -65,10 +88,10 @@ class VersionedStore:
         return path
 
     def publish(self, name: str, path: str) -> None:
-        """Make a staged version current by rewriting the pointer."""
+        """Make a staged version current by appending a pointer row."""
         version = path.rsplit("v=", 1)[1]
-        (self.spark.createDataFrame([(version,)], _POINTER).coalesce(1)
-         .write.mode("overwrite").json(self._pointer_path(name)))
+        (self.spark.createDataFrame([(version, time.time_ns())], _POINTER).coalesce(1)
+         .write.mode("append").json(self._pointer_path(name)))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         version = self.current_version(name)
@@ -80,6 +103,13 @@ class VersionedStore:
         return reader.parquet(f"{self.location}/{name}/v={version}")
 
 
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: the result has no lineage
+    before this point, and is computed exactly once."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_json(df: DataFrame, path: str) -> None:
     """Append rows as JSON lines; earlier files are never rewritten."""
     df.write.mode("append").json(path)
