@@ -64,6 +64,11 @@ def attach_hosts(problems: DataFrame, triggers: DataFrame) -> DataFrame:
             .drop("t_hosts", "t_items"))
 
 
+def group_key_column(name: str) -> Column:
+    """The grouping key of the trigger names in column ``name``."""
+    return group_key(F.col(name))
+
+
 def normalize_names(problems: DataFrame) -> DataFrame:
     """Add ``group_key``: the name with hex instance ids and dotted versions masked."""
     return problems.withColumn("group_key", group_key(F.col("name")))
