@@ -214,9 +214,12 @@ def recent_metric_summary(incidents: DataFrame, membership: DataFrame, problems:
     single = incidents.where(F.col("kind") == "single").select(*by, "group_key").join(rep, [*by, "group_key"])
     numeric = items.where(F.col("value_type").isin(0, 3)).select("itemid", F.col("name").alias("item"), "units")
     wanted = single.select("itemid").where(F.col("itemid").isNotNull()).distinct().join(numeric.select("itemid"), "itemid")
-    recent = history.where(F.col("clock") >= F.lit(now - 3600 * hours)).join(wanted, "itemid", "left_semi")
+    recent = history.where(F.col("clock") >= F.lit(now - 3600 * hours))
     w = Window.partitionBy("itemid").orderBy(F.col("clock").desc(), F.col("ns").desc(), F.col("value").desc())
-    kept = recent.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+    # Rank before joining: the limit then also runs before the shuffle, and an
+    # inner join (unlike a semi join) is not pushed back below the window.
+    kept = (recent.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+            .join(wanted, "itemid"))
     stats = (kept.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("samples"),
         F.min_by("value", "_rn").alias("latest"),
