@@ -101,13 +101,18 @@ def filesystem_daily(hours: DataFrame) -> DataFrame:
                  F.max("hour_ts").alias("last_seen_at")))
 
 
-def filesystem_daily_from_trends(trends: DataFrame, catalog: DataFrame) -> DataFrame:
+def filesystem_daily_from_trends(trends: DataFrame, catalog: DataFrame, since: dt.date | None = None) -> DataFrame:
     """``filesystem_daily`` computed without shuffling unrelated metrics.
 
     Trends are semi-joined to the percent-used catalog rows before the
-    deduplication, which only keeps rows of those items anyway.
+    deduplication, which only keeps rows of those items anyway. With
+    ``since`` only days from it on are built; the bound is applied to the
+    raw clock, so Parquet statistics skip older row groups, and it is exact
+    because deduplication works within one item-hour.
     """
     fs_items = percent_used_items(catalog)
+    if since is not None:
+        trends = trends.where(F.col("clock") >= F.lit(since.toordinal() - dt.date(1970, 1, 1).toordinal()) * 86400)
     relevant = trends.join(fs_items.select("itemid"), "itemid", "left_semi")
     return filesystem_daily(metric_hours(latest_trends(relevant), fs_items))
 

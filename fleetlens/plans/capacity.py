@@ -39,7 +39,11 @@ def filesystem_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_growth(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                   window_days: int = TREND_WINDOW_DAYS) -> DataFrame:
-    return cap.volume_growth(filesystem_daily(spark, root), as_of, window_days)
+    """Trailing-window growth per volume; only the window's trends are read."""
+    since = as_of - dt.timedelta(days=window_days)
+    daily = cap.filesystem_daily_from_trends(read_table(spark, root, "trend_loads"),
+                                             item_catalog(spark, root), since)
+    return cap.volume_growth(daily, as_of, window_days)
 
 
 def volume_forecast(spark: SparkSession, root: str, as_of: dt.date = AS_OF,

@@ -131,7 +131,8 @@ def host_item_sample(items: DataFrame, hosts: DataFrame, n: int = 10) -> DataFra
     per_host = (items.where(F.col("status") == 0)
                 .select("itemid", "name", "key_", "lastvalue", "units",
                         F.explode("hosts").alias("h"))
-                .select(F.col("h.hostid").alias("hostid"), "itemid", "name", "key_", "lastvalue", "units"))
+                .select(F.col("h.hostid").alias("hostid"), "itemid", "name", "key_", "lastvalue", "units")
+                .dropDuplicates(["hostid", "itemid"]))
     ranked = per_host.withColumn(
         "rank", F.row_number().over(Window.partitionBy("hostid").orderBy("name", "itemid")))
     return (ranked.where(F.col("rank") <= n)

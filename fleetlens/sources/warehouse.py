@@ -70,11 +70,13 @@ class Warehouse:
 
     def append_trends(self, rows: DataFrame) -> LoadResult:
         """Append one run's rows in a folder of their own; counts are observed
-        during the write, so the rows are computed once."""
+        during the write, so the rows are computed once. Files are sorted by
+        clock, so later time-bounded scans skip row groups by their statistics."""
         obs = Observation(f"trends_{uuid.uuid4().hex[:8]}")
         path = f"{self._trend_dir()}/run={uuid.uuid4().hex[:12]}"
         (rows.select(*TREND_LOADS.fieldNames())
          .observe(obs, F.count(F.lit(1)).alias("rows"), F.max("clock").alias("newest"))
+         .sortWithinPartitions("clock", "itemid")
          .write.mode("errorifexists").parquet(path))
         got = obs.get
         return LoadResult(path, int(got.get("rows", 0)), got.get("newest"))
