@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,16 @@ from fleetlens.sources.sinks import VersionedStore
 MART_NAMES = ("item_catalog", "metric_hours", "filesystem_daily", "host_headroom", "fleet_daily")
 
 
+@dataclass
+class BuiltMarts:
+    """The rebuilt tables by name, and the staged folder of each when a store was given."""
+    tables: dict[str, DataFrame]
+    staged: dict[str, str] = field(default_factory=dict)
+
+
 def build_marts(landed_items: DataFrame, trends: DataFrame, as_of: dt.date,
                 store: VersionedStore | None = None, version: str | None = None,
-                window_days: int = TREND_WINDOW_DAYS) -> dict[str, DataFrame]:
+                window_days: int = TREND_WINDOW_DAYS) -> BuiltMarts:
     """Catalog, hourly, daily, headroom and fleet tables, always rebuilt in full.
 
     With a ``store``, each table is written as a staged (unpublished)
@@ -36,7 +44,5 @@ def build_marts(landed_items: DataFrame, trends: DataFrame, as_of: dt.date,
     forecast = cap.volume_forecast(cap.volume_growth(daily, as_of, window_days), as_of)
     headroom = keep("host_headroom", cap.host_headroom(forecast))
     fleet = keep("fleet_daily", cap.fleet_daily(cap.host_worst_daily(daily)))
-    marts = {"item_catalog": catalog, "metric_hours": hours, "filesystem_daily": daily,
-             "host_headroom": headroom, "fleet_daily": fleet}
-    marts["_staged"] = staged  # type: ignore[assignment]
-    return marts
+    return BuiltMarts({"item_catalog": catalog, "metric_hours": hours, "filesystem_daily": daily,
+                       "host_headroom": headroom, "fleet_daily": fleet}, staged)

@@ -47,5 +47,5 @@ def quality_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     trends = read_table(spark, root, "trend_loads")
     store = VersionedStore(spark, new_work_dir(spark, "quality_report"))
     marts = build_marts(landed, trends, as_of, store)
-    tables = {"trend_loads": trends, "land_items": landed, **{k: v for k, v in marts.items() if k != "_staged"}}
+    tables = {"trend_loads": trends, "land_items": landed, **marts.tables}
     return q.quality_report(tables)

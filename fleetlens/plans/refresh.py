@@ -40,8 +40,8 @@ def refresh(warehouse: Warehouse, marts: VersionedStore, items: DataFrame, expor
     landed_items = warehouse.items()
     trends = warehouse.trends()
     built = build_marts(landed_items, trends, as_of, marts, version)
-    staged: dict[str, str] = built.pop("_staged")  # type: ignore[arg-type]
-    checks = q.quality_report({"trend_loads": trends, "land_items": landed_items, **built}).cache()
+    staged = built.staged
+    checks = q.quality_report({"trend_loads": trends, "land_items": landed_items, **built.tables}).cache()
     passed = checks.agg(F.min(F.col("passed").cast("int"))).first()[0] == 1
     counts = [(name, spark.read.parquet(staged[name]).count()) for name in MART_NAMES]
     if passed:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
@@ -91,6 +92,15 @@ def ship_package(spark: SparkSession) -> None:
 
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return it with
-    its lineage cut, for results that several later steps read."""
+    its lineage cut, for results that several later steps read.
+
+    Writing a checkpoint runs the plan a second time unless its rows are
+    kept, so they are persisted for the write and released afterwards; the
+    result reads the checkpoint files.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
