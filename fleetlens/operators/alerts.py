@@ -27,15 +27,18 @@ def _latest_snapshot(snapshots: DataFrame) -> Column:
     return snapshots.select(F.max("snapshot_id")).scalar()
 
 
-def unresolved_problems(snapshots: DataFrame, min_severity: int = 0,
+def unresolved_problems(snapshots: DataFrame, min_severity: int | None = 0,
                         snapshot_id: int | Column | None = None, keep_snapshot: bool = False) -> DataFrame:
-    """Distinct unresolved problems with min_severity <= severity <= 5.
+    """Distinct unresolved problems with min_severity <= severity <= 5, or of
+    any severity when ``min_severity`` is None.
 
     With ``snapshot_id`` one poll is kept (``None`` means every poll, and
     the result keeps snapshot_id and polled_at). Re-delivered copies of an
     event within a poll count once.
     """
-    rows = snapshots.where(~F.col("resolved") & F.col("severity").between(min_severity, 5))
+    rows = snapshots.where(~F.col("resolved"))
+    if min_severity is not None:
+        rows = rows.where(F.col("severity").between(min_severity, 5))
     if snapshot_id is not None:
         rows = rows.where(F.col("snapshot_id") == snapshot_id)
     if snapshot_id is None or keep_snapshot:

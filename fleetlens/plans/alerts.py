@@ -32,7 +32,7 @@ class Cycle:
         self.membership = cut_lineage(al.incident_membership(self.problems))
 
     def open_problems(self) -> DataFrame:
-        return al.unresolved_problems(self.snapshots, 0, self.snapshot_id)
+        return al.unresolved_problems(self.snapshots, None, self.snapshot_id)
 
     def neighbours(self, incidents: DataFrame | None = None) -> DataFrame:
         inc = self.incidents if incidents is None else incidents

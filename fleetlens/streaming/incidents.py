@@ -159,7 +159,7 @@ def triage_events(requests: DataFrame, snapshots: DataFrame, triggers: DataFrame
     problems = cut_lineage(problems)
     incidents = cut_lineage(al.correlate_incidents(problems, fleet_threshold, by).join(wanted, keys, "left_semi"))
     membership = cut_lineage(al.incident_membership(problems, by))
-    open_problems = al.unresolved_problems(relevant, 0)
+    open_problems = al.unresolved_problems(relevant, None)
     neighbours = al.host_neighbours(incidents, membership, open_problems, triggers, by)
     summary = al.recent_metric_summary(incidents, membership, problems, items, history, now, by=by)
     context = cut_lineage(al.incident_context(incidents, membership, problems, neighbours, summary, by))
