@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import format_epoch_utc, group_key, severity_label
+from fleetlens.operators.lookup import keep_keys
 from fleetlens.operators.ranking import global_rank
 
 PROBLEM_COLUMNS = ["eventid", "objectid", "name", "clock", "severity", "tags"]
@@ -216,13 +217,12 @@ def recent_metric_summary(incidents: DataFrame, membership: DataFrame, problems:
            .select(*by, "group_key", F.get(F.col("items"), 0)["itemid"].alias("itemid")))
     single = incidents.where(F.col("kind") == "single").select(*by, "group_key").join(rep, [*by, "group_key"])
     numeric = items.where(F.col("value_type").isin(0, 3)).select("itemid", F.col("name").alias("item"), "units")
-    wanted = single.select("itemid").where(F.col("itemid").isNotNull()).distinct().join(numeric.select("itemid"), "itemid")
-    recent = history.where(F.col("clock") >= F.lit(now - 3600 * hours))
+    wanted = single.select("itemid").join(numeric.select("itemid"), "itemid")
+    # Only the incidents' items are ranked: the small item set filters the
+    # time-bounded scan before any shuffle, and the rank limit runs map-side.
+    recent = keep_keys(history.where(F.col("clock") >= F.lit(now - 3600 * hours)), wanted, ["itemid"])
     w = Window.partitionBy("itemid").orderBy(F.col("clock").desc(), F.col("ns").desc(), F.col("value").desc())
-    # Rank before joining: the limit then also runs before the shuffle, and an
-    # inner join (unlike a semi join) is not pushed back below the window.
-    kept = (recent.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
-            .join(wanted, "itemid"))
+    kept = recent.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
     stats = (kept.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("samples"),
         F.min_by("value", "_rn").alias("latest"),
