@@ -333,8 +333,7 @@ def incident_for_event(requests: DataFrame, snapshots: DataFrame, triggers: Data
     from fleetlens.operators.asof import latest_poll_at
 
     placed = latest_poll_at(requests, snapshots, "received_at")
-    wanted = placed.select("snapshot_id").where(F.col("snapshot_id").isNotNull()).distinct()
-    relevant = snapshots.join(wanted, "snapshot_id", "left_semi")
+    relevant = keep_keys(snapshots, placed, ["snapshot_id"])
     problems = normalize_names(attach_hosts(unresolved_problems(relevant, min_severity), triggers))
     by = ["snapshot_id"]
     incidents = correlate_incidents(problems, fleet_threshold, by)
