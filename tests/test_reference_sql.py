@@ -3,11 +3,11 @@
 import pytest
 
 import fleetlens.plans as plans
-from fleetlens.plans import alerts, capacity, ingest, quality
+from fleetlens.plans import alerts, capacity, ingest, quality, triage
 from tests.compare import assert_same_rows, rows_of_spark, rows_of_sql
 
 JOBS = {}
-for module in (capacity, ingest, quality, alerts):
+for module in (capacity, ingest, quality, alerts, triage):
     for name in plans.reference_sql_names():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
