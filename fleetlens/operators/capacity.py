@@ -140,6 +140,33 @@ def volume_forecast(growth: DataFrame, as_of: dt.date, min_days: int = 5,
     )
 
 
+def volume_fill_calendar(forecast: DataFrame, as_of: dt.date, horizon_days: int = 30, level: float = 95.0,
+                         min_days: int = 5, min_slope: float = 0.01) -> DataFrame:
+    """Per day ahead of ``as_of``: volumes projected to reach ``level`` percent
+    that day, and volumes at or above it by then.
+
+    A volume already at the level counts from day 0; a growing one (the
+    guard of ``days_to_full``) reaches it after ceil((level - current) / slope)
+    days. Volumes are reduced to one count per day ahead before anything is
+    joined, so the calendar itself has at most ``horizon_days`` rows.
+    """
+    current, slope = F.col("pct_used_current"), F.col("pct_per_day")
+    meaningful = (slope > min_slope) & (F.col("days_observed") >= min_days)
+    ahead = (F.when(current >= level, F.lit(0))
+             .when(meaningful, F.ceil((F.lit(level) - current) / slope)).cast("int"))
+    per_day = (forecast.select(ahead.alias("days_ahead"))
+               .where(F.col("days_ahead") <= horizon_days)
+               .groupBy("days_ahead").agg(F.count(F.lit(1)).alias("volumes_crossing")))
+    days = forecast.sparkSession.range(0, horizon_days + 1).select(F.col("id").cast("int").alias("days_ahead"))
+    running = Window.orderBy("days_ahead").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calendar = (days.join(per_day, "days_ahead", "left")
+                .withColumn("volumes_crossing", F.coalesce("volumes_crossing", F.lit(0)).cast("long"))
+                .withColumn("volumes_at_or_above", F.sum("volumes_crossing").over(running).cast("long")))
+    return calendar.where(F.col("days_ahead") >= 1).select(
+        F.date_add(F.lit(as_of), F.col("days_ahead")).alias("day"), "days_ahead",
+        "volumes_crossing", "volumes_at_or_above")
+
+
 def headroom_status(days_since: str = "days_since_last_report", current: str = "pct_used_current",
                     to_full: str = "days_to_full"):
     """Five-value status on unrounded values; first match wins, nulls match nothing."""

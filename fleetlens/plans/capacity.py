@@ -62,6 +62,11 @@ def headroom_watchlist(spark: SparkSession, root: str, as_of: dt.date = AS_OF, k
     return cap.headroom_watchlist(volume_forecast(spark, root, as_of), k)
 
 
+def volume_fill_calendar(spark: SparkSession, root: str, as_of: dt.date = AS_OF, horizon_days: int = 30) -> DataFrame:
+    """How many volumes reach 95 percent on each of the next days, and in total by then."""
+    return cap.volume_fill_calendar(volume_forecast(spark, root, as_of), as_of, horizon_days)
+
+
 def host_worst_daily(spark: SparkSession, root: str) -> DataFrame:
     return cap.host_worst_daily(filesystem_daily(spark, root))
 
