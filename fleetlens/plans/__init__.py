@@ -7,14 +7,20 @@ job with it.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
+_INCLUDE = re.compile(r"@@(\w+)@@")
+
+
 def reference_sql(name: str) -> str:
-    """The reference SQL written for job ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The reference SQL written for job ``name``; ``@@other@@`` in it stands
+    for the reference SQL of job ``other``, placed as a subquery."""
+    text = (_HERE / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: "\n" + reference_sql(m.group(1)) + "\n", text)
 
 
 def reference_sql_names() -> list[str]:
