@@ -130,7 +130,8 @@ def rank_incidents(incidents: DataFrame) -> DataFrame:
     order = [F.when(F.col("kind") == "fleet", 0).otherwise(1).asc(), F.col("severity").desc(),
              F.col("first_seen_epoch").asc(), F.get(F.col("event_ids"), 0).desc()]
     ranked = global_rank(incidents, order)
-    return ranked.select("rank", "group_key", "kind", "severity", "first_seen_epoch", "name")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "group_key", "kind", "severity",
+                         "first_seen_epoch", "name")
 
 
 def correlate(snapshots: DataFrame, triggers: DataFrame, min_severity: int = 2, fleet_threshold: int = 3,

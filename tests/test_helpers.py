@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import epoch_to_date, epoch_to_ntz, format_epoch_utc, ntz_literal
 from fleetlens.operators.asof import latest_poll_at
-from fleetlens.operators.ranking import global_rank
+from fleetlens.operators.ranking import first_rows, global_rank
 
 
 def test_global_rank_over_many_partitions(spark):
@@ -18,6 +18,21 @@ def test_global_rank_over_many_partitions(spark):
     assert [got[r[0]] for r in expected] == list(range(1, 5001))
 
 
+
+def test_first_rows_matches_sort_and_limit(spark):
+    rnd = random.Random(11)
+    # A third of the rows share one leading value, some rows are exact copies,
+    # and the leading column is skewed towards small values.
+    rows = [(100, rnd.randint(0, 9), rnd.random()) for _ in range(1500)]
+    rows += [(int(rnd.expovariate(0.01)), rnd.randint(0, 9), rnd.random()) for _ in range(3000)]
+    rows += rows[:200]
+    df = spark.createDataFrame(rows, "clock long, itemid long, value double").repartition(9)
+    order = ["clock", "itemid", "value"]
+    expected = sorted(rows)
+    for n in (0, 1, 37, 1499, 1500, 2500, len(rows) - 1, len(rows), len(rows) + 5):
+        got = sorted(tuple(r) for r in first_rows(df, order, n).collect())
+        assert got == expected[:n], n
+
 def _ts(h, m=0, day=1):
     return dt.datetime(2026, 3, day, h, m)
 
