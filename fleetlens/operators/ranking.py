@@ -37,11 +37,17 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
             .drop(part, local, "_offset"))
 
 
-def first_rows(df: DataFrame, order: Sequence[str], n: int, accuracy: int = 10_000) -> DataFrame:
+# Largest number of candidate rows (partitions x n) that Spark's top-k may merge in one task.
+MERGE_LIMIT = 5_000_000
+
+
+def first_rows(df: DataFrame, order: Sequence[str], n: int, accuracy: int = 10_000,
+               merge_limit: int = MERGE_LIMIT) -> DataFrame:
     """The first ``n`` rows of ``df`` in ascending ``order``, exactly.
 
     ``orderBy().limit(n)`` merges n candidates from every partition in one
-    task. Here a bound on the leading column is taken from an approximate
+    task; it is used only while partitions x n stays within ``merge_limit``.
+    Beyond that, a bound on the leading column is taken from an approximate
     quantile and raised until a count confirms that at least ``n`` rows lie
     within it; only those rows are ranked (``global_rank``) and cut at n.
     Every row up to the n-th lies within such a bound, so nothing is lost,
@@ -50,6 +56,8 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int, accuracy: int = 10_0
     """
     if n <= 0:
         return df.where(F.lit(False))
+    if n * df.rdd.getNumPartitions() <= merge_limit:
+        return df.orderBy(*order).limit(n)
     lead = F.col(order[0])
     total = df.count()
     if total <= n:

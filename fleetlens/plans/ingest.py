@@ -38,10 +38,11 @@ def land_trends(spark: SparkSession, root: str, time_from: int = SELECT_FROM, ti
 
 
 def select_history(spark: SparkSession, root: str, value_type: int = 0, time_from: int = HISTORY_FROM,
-                   time_till: int = UNTIL, limit: int = 100_000) -> DataFrame:
+                   time_till: int = UNTIL, limit: int = 100_000,
+                   merge_limit: int = ingest.MERGE_LIMIT) -> DataFrame:
     """The oldest raw samples of the selected items of one value type."""
     return ingest.select_history(read_table(spark, root, "history_samples"),
-                                 _item_ids(spark, root, (value_type,)), time_from, time_till, limit)
+                                 _item_ids(spark, root, (value_type,)), time_from, time_till, limit, merge_limit)
 
 
 def host_inventory(spark: SparkSession, root: str) -> DataFrame:

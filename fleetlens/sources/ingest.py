@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ntz_literal
 from fleetlens.operators.lookup import keep_keys
-from fleetlens.operators.ranking import first_rows
+from fleetlens.operators.ranking import MERGE_LIMIT, first_rows
 
 DAY = 86400
 
@@ -105,15 +105,16 @@ def load_stats(landed: DataFrame) -> DataFrame:
 
 
 def select_history(history: DataFrame, item_ids: DataFrame, time_from: int, time_till: int,
-                   limit: int = 100_000) -> DataFrame:
+                   limit: int = 100_000, merge_limit: int = MERGE_LIMIT) -> DataFrame:
     """The ``limit`` oldest raw samples of the chosen items in a closed range,
     ordered by clock, itemid, ns and value. Repeated samples each count.
 
     The item set is a checked broadcast and the time range reaches the
-    Parquet scan; the oldest rows are cut by a distributed rank, so no task
-    merges candidates from every partition."""
+    Parquet scan; beyond ``merge_limit`` candidates the oldest rows are cut
+    by a distributed rank, so no task merges candidates from every partition."""
     rows = keep_keys(history.where(F.col("clock").between(time_from, time_till)), item_ids, ["itemid"])
-    return first_rows(rows.select("itemid", "clock", "ns", "value"), ["clock", "itemid", "ns", "value"], limit)
+    return first_rows(rows.select("itemid", "clock", "ns", "value"), ["clock", "itemid", "ns", "value"], limit,
+                      merge_limit=merge_limit)
 
 
 def host_inventory(hosts: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ def test_first_rows_matches_sort_and_limit(spark):
     order = ["clock", "itemid", "value"]
     expected = sorted(rows)
     for n in (0, 1, 37, 1499, 1500, 2500, len(rows) - 1, len(rows), len(rows) + 5):
-        got = sorted(tuple(r) for r in first_rows(df, order, n).collect())
-        assert got == expected[:n], n
+        for merge_limit in (0, 10**9):
+            got = sorted(tuple(r) for r in first_rows(df, order, n, merge_limit=merge_limit).collect())
+            assert got == expected[:n], (n, merge_limit)
 
 def _ts(h, m=0, day=1):
     return dt.datetime(2026, 3, day, h, m)

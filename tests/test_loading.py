@@ -180,17 +180,18 @@ def test_checks_catch_planted_defects(spark):
     assert q.check_unique(nulls, "a").count() == 0
 
 
-@pytest.mark.parametrize("limit", [100_000, 5_000])
-def test_history_limit_is_exact_when_it_cuts(spark, limit):
-    """At this scale the limit cuts the range, so the distributed first-rows
-    path (quantile bound, then ranks) runs; it must equal ORDER BY ... LIMIT."""
+@pytest.mark.parametrize("limit,merge_limit", [(100_000, 0), (5_000, 0), (100_000, 10**9)])
+def test_history_limit_is_exact_when_it_cuts(spark, limit, merge_limit):
+    """At this scale the limit cuts the range. With no merge allowance the
+    distributed first-rows path (quantile bound, then ranks) runs, otherwise
+    Spark's top-k; both must equal ORDER BY ... LIMIT."""
     import fleetlens.plans as plans
     from fleetlens.plans import ingest as jobs
     from tests.compare import rows_of_sql
     from tests.conftest import data_root
 
     root = os.path.join(data_root(), "sf0.1")
-    got = rows_of_spark(jobs.select_history(spark, root, limit=limit))
+    got = rows_of_spark(jobs.select_history(spark, root, limit=limit, merge_limit=merge_limit))
     expected = rows_of_sql(root, plans.reference_sql("select_history").replace("LIMIT 100000", f"LIMIT {limit}"))
     assert len(expected) == limit
     assert_same_rows(got, expected)
