@@ -67,8 +67,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``fleetlens`` importable on Python workers (like ``--py-files``).
 
     Operators that run Python on executors call this; it zips the package
-    once per application and adds it with ``addPyFile``. When the package is
-    installed on the workers already, the added copy is harmless.
+    once per application and adds it with ``addPyFile``. The archive is code,
+    not data: it is built on the driver and Spark serves it to every
+    executor, so it needs no shared folder. When the package is installed on
+    the workers already, the added copy is harmless.
     """
     import os
     import zipfile
