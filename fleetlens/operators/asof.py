@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ntz_to_epoch
+from fleetlens.operators.ranking import global_rank
 
 BUCKET_SECONDS = 3600
 
@@ -13,12 +14,14 @@ BUCKET_SECONDS = 3600
 def poll_intervals(snapshots: DataFrame) -> DataFrame:
     """One row per poll with the time it was replaced by the next poll.
 
-    The poll list has one row per poll cycle, so it grows with the time
-    span covered, not with the fleet; ordering it in one window is cheap.
+    Polls are numbered in (polled_at, snapshot_id) order by a distributed
+    rank, and each one meets its successor through an equi-join on the
+    number plus one, so no single task orders the whole poll list.
     """
     polls = snapshots.groupBy("snapshot_id").agg(F.max("polled_at").alias("polled_at"))
-    w = Window.orderBy("polled_at", "snapshot_id")
-    return polls.withColumn("next_polled_at", F.lead("polled_at").over(w))
+    numbered = global_rank(polls, [F.col("polled_at").asc(), F.col("snapshot_id").asc()], "_seq")
+    successor = numbered.select((F.col("_seq") - 1).alias("_seq"), F.col("polled_at").alias("next_polled_at"))
+    return numbered.join(successor, "_seq", "left").drop("_seq")
 
 
 def latest_poll_at(events: DataFrame, snapshots: DataFrame, time_col: str) -> DataFrame:
