@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import epoch_to_date, epoch_to_ntz, format_epoch_utc, ntz_literal
 from fleetlens.operators.asof import latest_poll_at
+from fleetlens.operators.lookup import keep_keys
 from fleetlens.operators.ranking import first_rows, global_rank
 
 
@@ -34,6 +35,15 @@ def test_first_rows_matches_sort_and_limit(spark):
             got = sorted(tuple(r) for r in first_rows(df, order, n, merge_limit=merge_limit).collect())
             assert got == expected[:n], (n, merge_limit)
 
+
+def test_keep_keys_broadcast_and_shuffled_paths_agree(spark):
+    rows = spark.createDataFrame([(i % 7, i) for i in range(200)] + [(None, 999)], "k long, v long")
+    keys = spark.createDataFrame([(1,), (3,), (3,), (None,), (42,)], "k long")
+    expected = sorted((r[0], r[1]) for r in rows.collect() if r[0] in (1, 3))
+    for limit in (0, 1, 10):
+        got = sorted(tuple(r) for r in keep_keys(rows, keys, ["k"], limit=limit).collect())
+        assert got == expected, limit
+
 def _ts(h, m=0, day=1):
     return dt.datetime(2026, 3, day, h, m)
 
