@@ -176,6 +176,28 @@ def alert_reduction_report(snapshots: DataFrame, triggers: DataFrame, min_severi
         F.count_if(F.col("hosts") >= fleet_threshold).cast("long").alias("fleet_incidents"))
 
 
+def incident_timeline(snapshots: DataFrame, triggers: DataFrame, min_severity: int = 2,
+                      fleet_threshold: int = 3) -> DataFrame:
+    """Per grouping key over every poll: the first and last poll it was
+    active in, in how many polls, its largest size in one poll and whether
+    it was ever fleet-wide.
+
+    Incidents are correlated per poll first, so the key-level aggregation
+    reads one row per poll and key, however many problems a poll holds.
+    """
+    _, incidents, _ = correlate(snapshots, triggers, min_severity, fleet_threshold, all_snapshots=True)
+    polls = snapshots.groupBy("snapshot_id").agg(F.max("polled_at").alias("polled_at"))
+    timed = incidents.join(polls, "snapshot_id")
+    return timed.groupBy("group_key").agg(
+        F.min("polled_at").alias("first_polled_at"),
+        F.max("polled_at").alias("last_polled_at"),
+        F.count(F.lit(1)).alias("polls_active"),
+        F.max("instances").alias("max_instances"),
+        F.max("host_count").alias("max_hosts"),
+        F.bool_or(F.col("kind") == "fleet").alias("ever_fleet"),
+        F.min("first_seen_epoch").alias("first_seen_epoch"))
+
+
 def trigger_hosts(triggers: DataFrame) -> DataFrame:
     """(triggerid, hostid) for every host a trigger lists."""
     return (triggers.select("triggerid", F.explode("hosts").alias("h"))

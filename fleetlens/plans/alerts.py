@@ -90,6 +90,12 @@ def alert_reduction_report(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "alert_triggers"), MIN_SEVERITY, FLEET_THRESHOLD)
 
 
+def incident_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """When each incident key was active across all polls, and how large it got."""
+    return al.incident_timeline(read_table(spark, root, "problem_snapshots"),
+                                read_table(spark, root, "alert_triggers"), MIN_SEVERITY, FLEET_THRESHOLD)
+
+
 def host_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return Cycle(spark, root).neighbours()
 
