@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import packing, token_files, tokens
+from fleetlens.llm import line_dedup, packing, quality, secrets, simhash, token_files, tokens
 from fleetlens.session import new_work_dir
 from fleetlens.sources.tables import table_path
 
@@ -28,3 +28,23 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "token-ids")
     token_files.write_token_files(table(spark, root, "documents"), tokens.tokenizer_spec("word_bpe_49k.json"), path, end_id=2)
     return token_files.token_file_digests(token_files.read_token_files(spark, path))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where the documents hold credentials."""
+    return secrets.scan_secrets(table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality.quality_rules(table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and group of near-duplicates of every document."""
+    return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, without passages that an earlier place has."""
+    return line_dedup.remove_repeated_lines(table(spark, root, "documents"))
