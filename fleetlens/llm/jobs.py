@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import line_dedup, packing, quality, secrets, simhash, token_files, tokens
+from fleetlens.llm import line_dedup, neighbours, packing, quality, secrets, simhash, token_files, tokens, url_filter
 from fleetlens.session import new_work_dir
 from fleetlens.sources.tables import table_path
 
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -48,3 +50,14 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """All documents, without passages that an earlier place has."""
     return line_dedup.remove_repeated_lines(table(spark, root, "documents"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    return url_filter.filter_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.vec_id % 50 == 0)
