@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.llm import line_dedup, neighbours, packing, quality, secrets, simhash, token_files, tokens, url_filter
+from fleetlens.llm import line_dedup, neighbours, packing, quality, secrets, simhash, substrings, token_files, tokens, url_filter
 from fleetlens.session import new_work_dir
 from fleetlens.sources.tables import table_path
 
@@ -61,3 +62,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.vec_id % 50 == 0)
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere, as a digest."""
+    return substrings.remove_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
