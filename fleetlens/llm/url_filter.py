@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import new_work_dir
+
 ORDER = 4  # characters in a gram: three of context and the one predicted
 SMOOTHING = 2.0  # weight of the shorter context, in observations
 ALPHABET = 256.0
@@ -60,12 +62,16 @@ def gram_scores(counted: DataFrame) -> DataFrame:
     out = counted.select("gram")
     chance = {side: F.lit(1 / ALPHABET) for side in (ALLOW, BLOCK)}
     for k in range(1, ORDER + 1):
-        ending, context = F.right("gram", F.lit(k)), F.col("gram").substr(ORDER - k + 1, k - 1) if k > 1 else F.lit("")
-        seen = counted.groupBy(ending.alias(f"e{k}")).agg(*(F.sum(s).alias(f"{s}{k}") for s in (ALLOW, BLOCK)))
-        total = counted.groupBy(context.alias(f"c{k}")).agg(*(F.sum(s).alias(f"{s}_all{k}") for s in (ALLOW, BLOCK)))
-        out = out.withColumns({f"e{k}": ending, f"c{k}": context}).join(seen, f"e{k}").join(total, f"c{k}")
+        ending, context = F.right("gram", F.lit(k)), F.col("gram").substr(ORDER - k + 1, k - 1)
+        seen = counted.groupBy(ending.alias(f"e{k}")).agg(*(F.sum(s).alias(f"{s}{k}") for s in chance))
+        out = out.withColumn(f"e{k}", ending).join(seen, f"e{k}")
+        if k == 1:  # no context: all characters count
+            total = {s: counted.select(F.sum(s)).scalar() for s in chance}
+        else:
+            sums = counted.groupBy(context.alias(f"c{k}")).agg(*(F.sum(s).alias(f"{s}_all{k}") for s in chance))
+            out, total = out.withColumn(f"c{k}", context).join(sums, f"c{k}"), {s: F.col(f"{s}_all{k}") for s in chance}
         for s in chance:
-            out = out.withColumn(f"p_{s}{k}", (F.col(f"{s}{k}") + SMOOTHING * chance[s]) / (F.col(f"{s}_all{k}") + SMOOTHING))
+            out = out.withColumn(f"p_{s}{k}", (F.col(f"{s}{k}") + SMOOTHING * chance[s]) / (total[s] + SMOOTHING))
             chance[s] = F.col(f"p_{s}{k}")
     return out.select("gram", (F.log(chance[ALLOW]) - F.log(chance[BLOCK])).alias("score"))
 
@@ -87,9 +93,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "
     held_out = F.pmod(F.xxhash64("_url"), F.lit(FOLDS)) == 0
     each = texts.select("_url", "_side", held_out.alias("_held"), F.explode(grams(F.col("_text"))).alias("gram"))
     trains = lambda side: F.sum(F.when((F.col("_side") == side) & ~F.col("_held"), 1).otherwise(0)).alias(side)
-    scores = gram_scores(each.groupBy("gram").agg(trains(ALLOW), trains(BLOCK)))
+    path = new_work_dir(pages.sparkSession, "url-models")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return frame.sparkSession.read.parquet(f"{path}/{name}")
+
+    counted = stored(each.groupBy("gram").agg(trains(ALLOW), trains(BLOCK)), "grams")
+    scores = stored(gram_scores(counted), "scores")
     # A URL's repeated grams and its length are settled by the mean.
-    scored = each.join(scores, "gram").groupBy("_url", "_side", "_held").agg(F.avg("score").alias("score"))
+    scored = stored(each.join(scores, "gram").groupBy("_url", "_side", "_held").agg(F.avg("score").alias("score")), "urls")
     side = lambda f, s: f(F.when(F.col("_side") == s, F.col("score")))
     # The threshold lies as many standard deviations from the one group as from the other.
     spread = lambda s: F.coalesce(side(F.stddev_pop, s), F.lit(0.0)) + 1e-6
