@@ -111,11 +111,10 @@ def correlate_incidents(problems: DataFrame, fleet_threshold: int = 3, by: Seque
 def incident_membership(problems: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per problem linking it to its incident; the largest event id
     of each incident is its representative."""
-    keys = [*by, "group_key"]
-    reps = problems.groupBy(*keys).agg(F.max("eventid").alias("_rep"))
-    return (problems.join(reps, keys)
-            .select(*by, "group_key", "eventid", "host", "hostid",
-                    (F.col("eventid") == F.col("_rep")).alias("is_representative")))
+    # Joined on the event, which is unique: a fleet-wide outage shares one group key.
+    reps = problems.groupBy(*by, "group_key").agg(F.max("eventid").alias("eventid")).select(*by, "eventid", F.lit(True).alias("_rep"))
+    return (problems.join(reps, [*by, "eventid"], "left")
+            .select(*by, "group_key", "eventid", "host", "hostid", F.coalesce("_rep", F.lit(False)).alias("is_representative")))
 
 
 def representatives(problems: DataFrame, membership: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -36,7 +36,7 @@ def latest_poll_at(events: DataFrame, snapshots: DataFrame, time_col: str) -> Da
     start = ntz_to_epoch(F.col("polled_at"))
     end = ntz_to_epoch(F.col("next_polled_at"))
     first_b = F.floor(start / BUCKET_SECONDS)
-    last_b = F.greatest(first_b, F.floor((F.coalesce(end, start + 1) - 1) / BUCKET_SECONDS))
+    last_b = F.greatest(first_b, F.floor(F.coalesce(end, start) / BUCKET_SECONDS))
     buckets = iv.select(F.col("snapshot_id").alias("_sid"), F.col("polled_at").alias("_from"),
                         F.col("next_polled_at").alias("_till"),
                         F.explode(F.sequence(first_b, last_b)).alias("_bucket"))

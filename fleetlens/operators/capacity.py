@@ -112,7 +112,7 @@ def filesystem_daily_from_trends(trends: DataFrame, catalog: DataFrame, since: d
     """
     fs_items = percent_used_items(catalog)
     if since is not None:
-        trends = trends.where(F.col("clock") >= F.lit(since.toordinal() - dt.date(1970, 1, 1).toordinal()) * 86400)
+        trends = trends.where(F.col("clock") >= (since - dt.date(1970, 1, 1)).days * 86400)
     relevant = trends.join(fs_items.select("itemid"), "itemid", "left_semi")
     return filesystem_daily(metric_hours(latest_trends(relevant), fs_items))
 

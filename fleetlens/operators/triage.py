@@ -29,21 +29,17 @@ ACK_ACTION = 4
 
 # Instructions sent with every request; the reply must be one JSON object.
 TRIAGE_INSTRUCTIONS = """\
-You triage alerts for the on-call engineer of a monitored server fleet.
-You receive the evidence gathered for one incident: the trigger, the hosts it
-affects, when it started, its tags, other open problems on the same host and
-the recent values of the metric behind it.
-
-Answer with exactly one JSON object and nothing around it, with these keys:
-  "headline":       one sentence of under 100 characters saying what is happening
-  "probable_cause": the single most likely cause, in one or two sentences
-  "blast_radius":   what is affected in practice and what is likely unaffected
-  "first_action":   one specific, safe diagnostic step to take first
-  "confidence":     "high", "medium" or "low"
-
-When the same trigger fires on several hosts at once, prefer one shared
-upstream cause over many independent failures. Say "low" when the evidence
-is thin, and never suggest a destructive first step.
+The message holds one incident as a JSON record. "problem" and "severity" say
+what was reported, "affected_hosts" and "host_count" where, "first_seen" since
+when. "other_problems_on_host" and "metric_trend", if present, are evidence
+from the host itself.
+
+Reply with a JSON object and no other text. Its five string fields are:
+headline, a summary short enough for a phone notification;
+probable_cause, the explanation that fits the record best;
+blast_radius, which hosts and services this touches;
+first_action, a read-only check that would confirm or rule out that cause;
+confidence, one of high, medium and low, by how much of the record supports it.
 """
 
 CONTEXT_FIELDS = ["problem", "severity", "kind", "affected_hosts", "host_count", "first_seen", "tags",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.plans.defaults import HISTORY_FROM, LOADED_AT, SELECT_FROM, UNTIL
+from fleetlens.schemas import TREND_LOADS
 from fleetlens.session import new_work_dir
 from fleetlens.sources import ingest
 from fleetlens.sources.sinks import write_table as write_batch
@@ -33,8 +34,10 @@ def select_trends(spark: SparkSession, root: str, time_from: int = SELECT_FROM,
 
 def land_trends(spark: SparkSession, root: str, time_from: int = SELECT_FROM, time_till: int = UNTIL,
                 loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
-    """The rows one load run appends for a range."""
-    return ingest.land_trends(select_trends(spark, root, time_from, time_till), loaded_at)
+    """Append one load run's rows for a range to a new warehouse; returns the rows appended."""
+    rows = ingest.land_trends(select_trends(spark, root, time_from, time_till), loaded_at)
+    appended = Warehouse(spark, new_work_dir(spark, "land_trends")).append_trends(rows)
+    return spark.read.schema(TREND_LOADS).parquet(appended.path)
 
 
 def select_history(spark: SparkSession, root: str, value_type: int = 0, time_from: int = HISTORY_FROM,

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.defaults import FLEET_THRESHOLD, MIN_SEVERITY, NOW
 from fleetlens.session import new_work_dir
-from fleetlens.sources.tables import read_table, table_path
+from fleetlens.sources.tables import table_path
 from fleetlens.streaming import incidents as st
 
 
 def incident_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's snapshots through correlation; every poll's new incidents."""
     deploy = new_work_dir(spark, "incident_stream")
-    query = st.start_incident_stream(spark, table_path(root, "problem_snapshots"),
-                                     read_table(spark, root, "alert_triggers"), deploy,
+    query = st.start_incident_stream(spark, table_path(root, "problem_snapshots"), root, deploy,
                                      MIN_SEVERITY, FLEET_THRESHOLD, available_now=True)
     query.awaitTermination()
     return st.read_stream_output(spark, deploy)
@@ -24,9 +23,6 @@ def event_triage_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's webhook requests through lookup and triage."""
     deploy = new_work_dir(spark, "event_triage_stream")
     query = st.start_event_triage_stream(
-        spark, table_path(root, "webhook_requests"), read_table(spark, root, "problem_snapshots"),
-        read_table(spark, root, "alert_triggers"), read_table(spark, root, "metric_items"),
-        read_table(spark, root, "history_samples"), read_table(spark, root, "triage_replies"),
-        deploy, NOW, FLEET_THRESHOLD, available_now=True)
+        spark, table_path(root, "webhook_requests"), root, deploy, NOW, FLEET_THRESHOLD, available_now=True)
     query.awaitTermination()
     return st.read_event_answers(spark, deploy)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,8 @@ from fleetlens.functions.columns import ntz_literal
 from fleetlens.operators import triage as tr
 from fleetlens.plans.alerts import Cycle
 from fleetlens.plans.defaults import LOADED_AT
-from fleetlens.session import cut_lineage
+from fleetlens.session import new_work_dir
+from fleetlens.sources.sinks import append_json, stage_table
 from fleetlens.sources.tables import read_table
 
 
@@ -21,8 +23,10 @@ class Triage:
         self.cycle = cycle
         self.context = cycle.context() if context is None else context
         self.requests = tr.triage_requests(self.context, cycle.membership)
-        self.answers = tr.run_triage_from_table(self.requests, cycle.replies)
-        self.records = cut_lineage(tr.triage_records(self.answers, self.context))
+        self.work_dir = new_work_dir(cycle.spark, "triage")
+        # Answers are stored before anything reads them.
+        self.answers = stage_table(tr.run_triage_from_table(self.requests, cycle.replies), f"{self.work_dir}/replies")
+        self.records = stage_table(tr.triage_records(self.answers, self.context), f"{self.work_dir}/triage")
 
     def report(self) -> DataFrame:
         return tr.report_messages(self.context, self.records)
@@ -36,6 +40,12 @@ class Triage:
     def outbox(self) -> DataFrame:
         return tr.outbox(self.card(), self.ack(), self.cycle.incidents)
 
+    def deliver(self, senders: Mapping[str, tr.Sender | None] = tr.DEFAULT_SENDERS) -> DataFrame:
+        """Store the outbox, send it once and store what became of it; returns the receipts."""
+        box = stage_table(self.outbox(), f"{self.work_dir}/outbox")
+        sent = stage_table(tr.send_outbox(box, senders), f"{self.work_dir}/sent")
+        return tr.delivery_receipts(sent, self.cycle.incidents)
+
 
 def triage_requests(spark: SparkSession, root: str) -> DataFrame:
     """One model request per incident of the latest poll."""
@@ -68,15 +78,14 @@ def ack_messages(spark: SparkSession, root: str) -> DataFrame:
     return Triage(Cycle(spark, root)).ack()
 
 
-def delivery_receipts(spark: SparkSession, root: str) -> DataFrame:
-    """Outbox sent through the default senders (both channels accept)."""
-    t = Triage(Cycle(spark, root))
-    sent = tr.send_outbox(t.outbox())
-    return tr.delivery_receipts(sent, t.cycle.incidents)
+def delivery_receipts(spark: SparkSession, root: str, senders: Mapping[str, tr.Sender | None] = tr.DEFAULT_SENDERS) -> DataFrame:
+    """Outbox sent once, by default through senders that accept everything."""
+    return Triage(Cycle(spark, root)).deliver(senders)
 
 
 def audit_log(spark: SparkSession, root: str, logged_at: dt.datetime = LOADED_AT) -> DataFrame:
-    """Audit records of a poll run for the latest poll's incidents."""
+    """Audit records that a poll run appends for the latest poll's incidents."""
     t = Triage(Cycle(spark, root))
-    receipts = tr.delivery_receipts(tr.send_outbox(t.outbox()), t.cycle.incidents)
-    return tr.audit_records(t.context, t.records, ntz_literal(logged_at), "poll", receipts)
+    rows = tr.audit_records(t.context, t.records, ntz_literal(logged_at), "poll", t.deliver())
+    append_json(rows, f"{t.work_dir}/audit")
+    return spark.read.schema(rows.schema).json(f"{t.work_dir}/audit")

@@ -49,9 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running fleetlens jobs")
-    if master not in _LOCAL_FALLBACK:
-        _LOCAL_FALLBACK[master] = tempfile.mkdtemp(prefix="fleetlens-checkpoint-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_FALLBACK[master])
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_FALLBACK:
+        _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="fleetlens-checkpoint-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_FALLBACK[app])
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 

@@ -52,16 +52,21 @@ def land_items(selected: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def _text_clock_bounds(time_from: int, time_till: int) -> Column | None:
-    """A range filter on decimal-text clocks that Parquet statistics can use.
+def _text_clock_range(time_from: int, time_till: int) -> Column:
+    """A text range that holds every spelling of the clocks in a closed range, for Parquet statistics.
 
-    Canonical decimal text of equal length orders like the numbers, so when
-    both bounds have the same digit count the range is also a text range.
+    Plain decimal text of one length orders like the numbers, so the range is
+    split by digit count. Spellings with blanks, signs or zeros in front sort
+    before '1' and are always kept; blanks behind sort before ':'. It may keep
+    too much, so the numbers themselves still have to be compared.
     """
-    lo, hi = str(time_from), str(time_till)
-    if time_from < 0 or len(lo) != len(hi):
-        return None
-    return (F.col("clock") >= F.lit(lo)) & (F.col("clock") <= F.lit(hi))
+    clock = F.col("clock")
+    keep = clock < "1"
+    for digits in range(len(str(max(time_from, 1))), len(str(max(time_till, 0))) + 1):
+        low, high = max(time_from, 10 ** (digits - 1)), min(time_till, 10**digits - 1)
+        if low <= high:
+            keep |= (clock >= str(low)) & (clock < f"{high}:")
+    return keep
 
 
 def select_trends(export: DataFrame, item_ids: DataFrame, time_from: int, time_till: int) -> DataFrame:
@@ -71,11 +76,7 @@ def select_trends(export: DataFrame, item_ids: DataFrame, time_from: int, time_t
     integers and the measures as their unchanged text. ``item_ids`` is a
     one-column (itemid) DataFrame.
     """
-    rows = export
-    text_bounds = _text_clock_bounds(time_from, time_till)
-    if text_bounds is not None:
-        rows = rows.where(text_bounds)
-    rows = rows.select(
+    rows = export.where(_text_clock_range(time_from, time_till)).select(
         F.col("itemid").cast("long").alias("itemid"),
         F.col("clock").cast("long").alias("clock"),
         "num", "value_min", "value_avg", "value_max",

@@ -14,13 +14,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.columns import ntz_to_epoch
 from fleetlens.operators import alerts as al
 from fleetlens.operators import triage as tr
 from fleetlens.schemas import PROBLEM_SNAPSHOTS, SEEN_EVENTS, WEBHOOK_REQUESTS
 from fleetlens.session import cut_lineage
 from fleetlens.sources.sinks import is_file, path_exists
+from fleetlens.sources.tables import TableSet, read_table
 
 
 @dataclass
@@ -74,7 +77,8 @@ def _start(stream: DataFrame, process, paths: StreamPaths, available_now: bool,
 def _earlier_batches(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).where(F.col("batch") < batch_id).select(*schema.fieldNames())
+    known = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(known).parquet(folder).where(F.col("batch") < batch_id).select(*schema.fieldNames())
 
 
 def new_incidents_by_snapshot(snapshots: DataFrame, triggers: DataFrame, seen: DataFrame,
@@ -99,18 +103,21 @@ def new_incidents_by_snapshot(snapshots: DataFrame, triggers: DataFrame, seen: D
     return out, first.select("eventid")
 
 
-def start_incident_stream(spark: SparkSession, snapshots_path: str, triggers: DataFrame, deploy_dir: str,
+def start_incident_stream(spark: SparkSession, snapshots_path: str, root: str, deploy_dir: str,
                           min_severity: int = 2, fleet_threshold: int = 3, available_now: bool = True,
                           interval: str | None = "120 seconds",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start correlating snapshot files as they arrive under ``snapshots_path``."""
+    """Start correlating snapshot files as they arrive under ``snapshots_path``.
+
+    The alert rules under ``root`` are read anew for every batch.
+    """
     paths = StreamPaths(deploy_dir)
     stream = file_stream(spark, PROBLEM_SNAPSHOTS, snapshots_path, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         seen = _earlier_batches(session, paths.state, batch_id, SEEN_EVENTS)
-        out, first = new_incidents_by_snapshot(batch, triggers, seen, min_severity, fleet_threshold)
+        out, first = new_incidents_by_snapshot(batch, read_table(session, root, "alert_triggers"), seen, min_severity, fleet_threshold)
         out.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
         first.write.mode("overwrite").parquet(f"{paths.state}/batch={batch_id}")
 
@@ -123,23 +130,30 @@ def read_stream_output(spark: SparkSession, deploy_dir: str) -> DataFrame:
     return spark.read.parquet(folder).drop("batch")
 
 
-def start_event_triage_stream(spark: SparkSession, requests_path: str, snapshots: DataFrame,
-                              triggers: DataFrame, items: DataFrame, history: DataFrame, replies: DataFrame,
-                              deploy_dir: str, now: int, fleet_threshold: int = 3,
-                              available_now: bool = True, interval: str | None = "10 seconds") -> StreamingQuery:
+def start_event_triage_stream(spark: SparkSession, requests_path: str, root: str, deploy_dir: str,
+                              now: int | None = None, fleet_threshold: int = 3, available_now: bool = True,
+                              interval: str | None = "10 seconds", responder: tr.Responder | None = None) -> StreamingQuery:
     """Start triaging webhook requests against the poll current at their arrival.
 
     Requests without an event id are written aside and not answered. Found
     requests are triaged from the stored replies; each gets an audit record
     with source 'webhook'. No seen set is kept and nothing is delivered.
+
+    The tables under ``root`` are read anew for every batch, so polls and rules
+    that arrived meanwhile count. ``now`` is the end of the metric window; by
+    default it is the newest arrival in the batch. With a ``responder`` the
+    model is called, otherwise stored replies are looked up.
     """
     paths = StreamPaths(deploy_dir)
     stream = file_stream(spark, WEBHOOK_REQUESTS, requests_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("eventid").isNull()).write.mode("overwrite").parquet(f"{paths.rejected}/batch={batch_id}")
-        answers, audit = triage_events(batch.where(F.col("eventid").isNotNull()), snapshots, triggers, items,
-                                       history, replies, now, fleet_threshold)
+        wanted = batch.where(F.col("eventid").isNotNull())
+        tables = TableSet(batch.sparkSession, root)
+        until = now if now is not None else wanted.select(F.max(ntz_to_epoch(F.col("received_at")))).first()[0] or 0
+        answers, audit = triage_events(wanted, tables.problem_snapshots, tables.alert_triggers, tables.metric_items,
+                                       tables.history_samples, tables.triage_replies, until, fleet_threshold, responder)
         answers.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
         audit.write.mode("overwrite").json(f"{paths.audit}/batch={batch_id}")
 
@@ -147,7 +161,8 @@ def start_event_triage_stream(spark: SparkSession, requests_path: str, snapshots
 
 
 def triage_events(requests: DataFrame, snapshots: DataFrame, triggers: DataFrame, items: DataFrame,
-                  history: DataFrame, replies: DataFrame, now: int, fleet_threshold: int = 3):
+                  history: DataFrame, replies: DataFrame, now: int, fleet_threshold: int = 3,
+                  responder: tr.Responder | None = None):
     """Answers and audit records for a batch of webhook requests."""
     by = ["snapshot_id"]
     keys = [*by, "group_key"]
@@ -164,7 +179,8 @@ def triage_events(requests: DataFrame, snapshots: DataFrame, triggers: DataFrame
     summary = al.recent_metric_summary(incidents, membership, problems, items, history, now, by=by)
     context = cut_lineage(al.incident_context(incidents, membership, problems, neighbours, summary, by))
     requests_out = tr.triage_requests(context, membership, keys)
-    records = cut_lineage(tr.triage_records(tr.run_triage_from_table(requests_out, replies, keys), context, keys))
+    replied = tr.run_triage(requests_out, responder, keys) if responder else tr.run_triage_from_table(requests_out, replies, keys)
+    records = cut_lineage(tr.triage_records(cut_lineage(replied), context, keys))
     answers = (placed.join(records.select(*keys, "headline", "confidence"), keys, "left")
                .select("request_id", "found", "snapshot_id", "group_key", "headline", "confidence"))
     logged = placed.where("found").select("request_id", *keys, F.col("received_at"))

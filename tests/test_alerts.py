@@ -97,33 +97,32 @@ def _rows(names_hosts, severity=4, start=1000):
     return [(start + i, n, 1_700_000_000 + i, severity, h, 10 + i) for i, (n, h) in enumerate(names_hosts)]
 
 
-def test_one_name_on_many_hosts_is_one_fleet_incident(spark):
-    rows = _rows([("Service X down", f"vm{i:02d}") for i in range(37)])
-    (inc,) = _incidents(spark, rows)
-    assert inc.kind == "fleet" and inc.host_count == 37 and len(inc.event_ids) == 37
-
-
-def test_two_names_on_two_hosts_are_two_single_incidents(spark):
-    inc = _incidents(spark, _rows([("Disk low", "a"), ("Agent down", "b")]))
-    assert [i.kind for i in inc] == ["single", "single"]
-
-
-def test_one_name_on_two_hosts_stays_single(spark):
-    (inc,) = _incidents(spark, _rows([("Ping lost", "a"), ("Ping lost", "b")]))
-    assert inc.kind == "single" and inc.hosts == ["a", "b"]
-
-
-def test_exactly_threshold_hosts_is_fleet(spark):
-    (inc,) = _incidents(spark, _rows([("Ping lost", h) for h in "abc"]))
-    assert inc.kind == "fleet"
-
-
-def test_fleet_sorts_before_older_more_severe_single(spark):
-    rows = [(1, "Old disaster", 1_600_000_000, 5, "a", 1)] + _rows([("Shared", f"h{i}") for i in range(5)])
-    df = al.normalize_names(spark.createDataFrame(rows, SCHEMA))
-    ranked = al.rank_incidents(al.correlate_incidents(df, 3)).orderBy("rank").collect()
-    assert ranked[0].kind == "fleet" and ranked[1].name == "Old disaster"
-    assert [r.rank for r in ranked] == [1, 2]
+# Made-up problems: (name, host, severity), and the incidents they must give: key -> (kind, instances, hosts, severity).
+GROUPING = {
+    "below the threshold": ([("Fan slow", "n1", 3), ("Fan slow", "n2", 4)], {"Fan slow": ("single", 2, ["n1", "n2"], 4)}),
+    "at the threshold": ([("Fan slow", h, 2) for h in ("n3", "n1", "n2", "n1")], {"Fan slow": ("fleet", 4, ["n1", "n2", "n3"], 2)}),
+    "no known host": ([("Fan slow", "n1", 2), ("Fan slow", "n2", 2), ("Fan slow", "unknown", 2)],
+                      {"Fan slow": ("fleet", 3, ["n1", "n2", "unknown"], 2)}),
+    "names apart": ([("Fan slow", "n1", 2), ("Fan stopped", "n1", 5)],
+                    {"Fan slow": ("single", 1, ["n1"], 2), "Fan stopped": ("single", 1, ["n1"], 5)}),
+    "instance ids": ([("job_0c0ffee1 late", "n1", 2), ("job_beefcafe late", "n2", 3), ("job_12345 late", "n4", 2)],
+                     {"job_* late": ("fleet", 3, ["n1", "n2", "n4"], 3)}),
+}
+
+
+@pytest.mark.parametrize("case", GROUPING)
+def test_grouping(spark, case):
+    problems, expected = GROUPING[case]
+    rows = [(50 + i, name, 1_700_000_000 - i, severity, host, None) for i, (name, host, severity) in enumerate(problems)]
+    got = {r.group_key: (r.kind, r.instances, r.hosts, r.severity) for r in _incidents(spark, rows)}
+    assert got == expected
+
+
+def test_rank_order(spark):
+    rows = [(1, "late", 300, 4, "n1", 1), (2, "early", 200, 4, "n1", 1), (3, "mild", 100, 2, "n1", 1)]
+    rows += [(10 + i, "everywhere", 900, 2, f"n{i}", i) for i in range(3)]
+    incidents = al.correlate_incidents(al.normalize_names(spark.createDataFrame(rows, SCHEMA)), 3)
+    assert [r.name for r in al.rank_incidents(incidents).orderBy("rank").collect()] == ["everywhere", "early", "late", "mild"]
 
 
 def test_hex_suffix_variants_share_a_key(spark):
@@ -162,29 +161,9 @@ def test_different_alerts_keep_different_keys(spark):
     assert len(inc) == 4
 
 
-def test_suffix_variants_on_one_host_merge_with_annotated_name(spark):
-    names = [f"Service websvc_{s} is not running" for s in ("14fa09", "8f811e7", "a1b2c3", "d4e5f6a", "0badf00d")]
-    (inc,) = _incidents(spark, _rows([(n, "a") for n in names]))
-    assert inc.instances == 5 and inc.name_variants == 5 and inc.host_count == 1 and inc.kind == "single"
-    assert inc.name == f"{sorted(names)[0]}  (+4 name variants)"
-
-
-def test_different_suffix_on_each_of_eight_hosts_is_fleet(spark):
-    names = [(f"Service websvc_{i:06x}a is not running", f"h{i}") for i in range(8)]
-    (inc,) = _incidents(spark, _rows(names))
-    assert inc.kind == "fleet" and inc.host_count == 8
-
-
-def test_worst_severity_wins(spark):
-    rows = [(1, "X", 100, 2, "a", 1), (2, "X", 101, 5, "a", 1), (3, "X", 102, 3, "a", 1)]
-    (inc,) = _incidents(spark, rows)
-    assert inc.severity == 5 and inc.severity_label == "Disaster"
-
-
-def test_unknown_host_counts_as_a_host(spark):
-    rows = [(1, "X", 100, 2, "unknown", None), (2, "X", 101, 2, "a", 1), (3, "X", 102, 2, "b", 2)]
-    (inc,) = _incidents(spark, rows)
-    assert inc.kind == "fleet" and "unknown" in inc.hosts
+def test_merged_names_are_counted(spark):
+    (inc,) = _incidents(spark, [(i, f"job_{i}0000a late", 100, 2, "n1", 1) for i in (3, 1, 2, 1)])
+    assert (inc.name, inc.name_variants, inc.instances) == ("job_10000a late  (+2 name variants)", 3, 4)
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

@@ -195,3 +195,13 @@ def test_history_limit_is_exact_when_it_cuts(spark, limit, merge_limit):
     expected = rows_of_sql(root, plans.reference_sql("select_history").replace("LIMIT 100000", f"LIMIT {limit}"))
     assert len(expected) == limit
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("since", [5, 95, 100, 1000])
+def test_select_trends_compares_numbers_not_text(spark, since):
+    clocks = ["7", "007", " 99", "99 ", "+100", "100", "0100", "950", "999", "1000", "1001", "20000", "-5"]
+    rows = spark.createDataFrame([("1", c, "1", "0", "0", "0") for c in clocks],
+                                 "itemid string, clock string, num string, value_min string, value_avg string, value_max string")
+    ids = spark.createDataFrame([(1,)], "itemid long")
+    got = sorted(r.clock for r in ingest.select_trends(rows, ids, since, 1000).collect())
+    assert got == sorted(int(c) for c in clocks if since <= int(c) <= 1000)

@@ -36,14 +36,13 @@ def test_stream_with_restart_equals_cycle_replay(spark, sf001):
     os.makedirs(inbox)
     stages = _split_snapshots(spark, sf001, work, 4)
     deploy = os.path.join(work, "deploy")
-    triggers = read_table(spark, sf001, "alert_triggers")
     for k in (0, 1):
         _publish(stages[k], inbox, k)
-    q = st.start_incident_stream(spark, inbox, triggers, deploy, max_files_per_trigger=1)
+    q = st.start_incident_stream(spark, inbox, sf001, deploy, max_files_per_trigger=1)
     q.awaitTermination()
     for k in (2, 3):
         _publish(stages[k], inbox, k)
-    q = st.start_incident_stream(spark, inbox, triggers, deploy, max_files_per_trigger=1)
+    q = st.start_incident_stream(spark, inbox, sf001, deploy, max_files_per_trigger=1)
     q.awaitTermination()
     got = rows_of_spark(st.read_stream_output(spark, deploy))
     assert_same_rows(got, brute.stream_replay(sf001))

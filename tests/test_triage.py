@@ -9,16 +9,16 @@ from fleetlens.plans import triage
 from tests import brute
 from tests.compare import assert_same_rows, rows_of_spark
 
-# A made-up triage answer used by the recovery cases.
-OBJ = {"headline": "Disk filling on db01", "probable_cause": "Log growth", "blast_radius": "db01 only",
-       "first_action": "Check the log folder", "confidence": "medium"}
-TEXT = json.dumps(OBJ)
+# A made-up answer of the model.
+OBJ = {"confidence": "high", "headline": "Clock of ntp2 drifts", "first_action": "Compare its time with ntp1", "n": [1, {"x": "}"}]}
+TEXT = json.dumps(OBJ, indent=1)
 
 CASES = [
-    (TEXT, OBJ),
-    ("```json\n" + TEXT + "\n```", OBJ),
-    ("Here is the triage:\n" + TEXT, OBJ),
-    ("Sure. " + TEXT + " Hope this helps.", OBJ),
+    (f"  {TEXT}\n", OBJ),
+    (f"```json{TEXT}```", OBJ),
+    (f"{{not json}} but {TEXT}, see above", OBJ),
+    (f"}} {TEXT}", {"x": "}"}),  # the stray brace leaves the count one short, so the inner object stands alone
+    ('{"a": "\\ud83d"}', {"a": "\ud83d"}),  # half of an emoji, cut by the model
     (json.dumps({"headline": "uses {braces} inside", "confidence": "low"}),
      {"headline": "uses {braces} inside", "confidence": "low"}),
     ("Answer: " + json.dumps({"headline": "a } and { in text"}) + " end", {"headline": "a } and { in text"}),
