@@ -133,8 +133,10 @@ def language_references(docs: DataFrame, limits: QualityLimits, text: str = "tex
     counted = (docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).cast("string"))
                .mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     is_class = F.col("word").startswith(" ")
-    best = F.row_number().over(Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "word"))
-    top = counted.withColumn("place", best).where(is_class | (F.col("place") <= limits.common_words))
+    # The rank is limited before rows are moved, so a language's whole vocabulary never meets in one task.
+    best = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    words = counted.where(~is_class).withColumn("place", best).where(F.col("place") <= limits.common_words).drop("place")
+    top = words.unionByName(counted.where(is_class))
     rows: dict[str, dict[str, int]] = {}
     for r in top.select("lang", "word", "n").toLocalIterator():
         rows.setdefault(r.lang, {})[r.word] = r.n

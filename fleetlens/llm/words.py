@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from fleetlens.llm.bpe import text_slices
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 SPACE = r"[\t-\r ]"
 NOT_SPACE = r"[^\t-\r ]"
 
