@@ -10,6 +10,7 @@ a crash produces exactly the same folders again.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from fleetlens.operators import alerts as al
 from fleetlens.operators import triage as tr
 from fleetlens.schemas import PROBLEM_SNAPSHOTS, SEEN_EVENTS, WEBHOOK_REQUESTS
 from fleetlens.session import cut_lineage
-from fleetlens.sources.sinks import is_file, path_exists
-from fleetlens.sources.tables import TableSet, read_table
+from fleetlens.sources.sinks import is_file, path_exists, stage_table
+from fleetlens.sources.tables import TableSet
+
+KEYS = ["snapshot_id", "group_key"]
 
 
 @dataclass
@@ -47,6 +50,10 @@ class StreamPaths:
     def audit(self) -> str:
         return f"{self.root}/audit"
 
+    @property
+    def reports(self) -> str:
+        return f"{self.root}/reports"
+
     @property
     def rejected(self) -> str:
         return f"{self.root}/rejected"
@@ -103,22 +110,73 @@ def new_incidents_by_snapshot(snapshots: DataFrame, triggers: DataFrame, seen: D
     return out, first.select("eventid")
 
 
+def report_incidents(wanted: DataFrame, snapshots: DataFrame, tables: TableSet, folder: str, min_severity: int,
+                     fleet_threshold: int, senders: Mapping[str, tr.Sender | None], responder: tr.Responder | None) -> DataFrame:
+    """Triage and deliver the ``wanted`` incidents of several polls; returns their audit records.
+
+    Replies, triage records and the outbox are stored in ``folder`` before
+    anything is sent. The metric window ends with the newest poll.
+    """
+    polls = snapshots.groupBy("snapshot_id").agg(F.min("polled_at").alias("logged_at"))
+    now = polls.select(F.max(ntz_to_epoch(F.col("logged_at")))).first()[0] or 0
+    context, incidents, membership = incident_evidence(
+        wanted, snapshots, tables.alert_triggers, tables.metric_items, tables.history_samples, now, min_severity, fleet_threshold)
+    records = triaged(context, membership, tables.triage_replies, responder, folder)
+    box = stage_table(tr.outbox(tr.card_messages(context, records, KEYS), tr.ack_messages(incidents, records, KEYS), incidents, KEYS),
+                      f"{folder}/outbox")
+    sent = stage_table(tr.send_outbox(box, senders, KEYS), f"{folder}/sent")
+    receipts = tr.delivery_receipts(sent, incidents, KEYS)
+    audit = tr.audit_records(context, records, F.lit(None).cast("timestamp_ntz"), "poll", receipts, KEYS)
+    return audit.drop("logged_at").join(polls, "snapshot_id").select("logged_at", "source", *KEYS, "context", "triage", "delivered_to")
+
+
+def incident_evidence(wanted: DataFrame, snapshots: DataFrame, triggers: DataFrame, items: DataFrame, history: DataFrame,
+                      now: int, min_severity: int, fleet_threshold: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Context, incident rows and membership of the ``wanted`` incidents (``snapshot_id``, ``group_key``)."""
+    by = ["snapshot_id"]
+    relevant = snapshots.join(wanted.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    problems, _, _ = al.correlate(relevant, triggers, min_severity, fleet_threshold, all_snapshots=True)
+    problems = cut_lineage(problems)
+    incidents = cut_lineage(al.correlate_incidents(problems, fleet_threshold, by).join(wanted, KEYS, "left_semi"))
+    membership = cut_lineage(al.incident_membership(problems, by))
+    open_problems = al.unresolved_problems(relevant, None)
+    neighbours = al.host_neighbours(incidents, membership, open_problems, triggers, by)
+    summary = al.recent_metric_summary(incidents, membership, problems, items, history, now, by=by)
+    return cut_lineage(al.incident_context(incidents, membership, problems, neighbours, summary, by)), incidents, membership
+
+
+def triaged(context: DataFrame, membership: DataFrame, replies: DataFrame, responder: tr.Responder | None, folder: str) -> DataFrame:
+    """Triage records of all incidents in ``context``; replies are stored in ``folder`` before they are used."""
+    requests = tr.triage_requests(context, membership, KEYS)
+    answers = tr.run_triage(requests, responder, KEYS) if responder else tr.run_triage_from_table(requests, replies, KEYS)
+    return stage_table(tr.triage_records(stage_table(answers, f"{folder}/replies"), context, KEYS), f"{folder}/triage")
+
+
 def start_incident_stream(spark: SparkSession, snapshots_path: str, root: str, deploy_dir: str,
                           min_severity: int = 2, fleet_threshold: int = 3, available_now: bool = True,
                           interval: str | None = "120 seconds",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          senders: Mapping[str, tr.Sender | None] = tr.DEFAULT_SENDERS,
+                          responder: tr.Responder | None = None) -> StreamingQuery:
     """Start correlating snapshot files as they arrive under ``snapshots_path``.
 
-    The alert rules under ``root`` are read anew for every batch.
+    Every poll's new incidents are triaged, delivered and logged; the events
+    they hold count as seen only after that. The other tables under ``root``
+    are read anew for every batch. With a ``responder`` the model is called,
+    otherwise stored replies are looked up. A poll must arrive in one file.
     """
     paths = StreamPaths(deploy_dir)
     stream = file_stream(spark, PROBLEM_SNAPSHOTS, snapshots_path, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        tables = TableSet(session, root)
         seen = _earlier_batches(session, paths.state, batch_id, SEEN_EVENTS)
-        out, first = new_incidents_by_snapshot(batch, read_table(session, root, "alert_triggers"), seen, min_severity, fleet_threshold)
-        out.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
+        out, first = new_incidents_by_snapshot(batch, tables.alert_triggers, seen, min_severity, fleet_threshold)
+        out = stage_table(out, f"{paths.output}/batch={batch_id}")
+        audit = report_incidents(out.select(*KEYS), batch, tables, f"{paths.reports}/batch={batch_id}",
+                                 min_severity, fleet_threshold, senders, responder)
+        audit.write.mode("overwrite").json(f"{paths.audit}/batch={batch_id}")
         first.write.mode("overwrite").parquet(f"{paths.state}/batch={batch_id}")
 
     return _start(stream, process, paths, available_now, interval)
@@ -153,7 +211,8 @@ def start_event_triage_stream(spark: SparkSession, requests_path: str, root: str
         tables = TableSet(batch.sparkSession, root)
         until = now if now is not None else wanted.select(F.max(ntz_to_epoch(F.col("received_at")))).first()[0] or 0
         answers, audit = triage_events(wanted, tables.problem_snapshots, tables.alert_triggers, tables.metric_items,
-                                       tables.history_samples, tables.triage_replies, until, fleet_threshold, responder)
+                                       tables.history_samples, tables.triage_replies, until,
+                                       f"{paths.reports}/batch={batch_id}", fleet_threshold, responder)
         answers.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
         audit.write.mode("overwrite").json(f"{paths.audit}/batch={batch_id}")
 
@@ -161,26 +220,15 @@ def start_event_triage_stream(spark: SparkSession, requests_path: str, root: str
 
 
 def triage_events(requests: DataFrame, snapshots: DataFrame, triggers: DataFrame, items: DataFrame,
-                  history: DataFrame, replies: DataFrame, now: int, fleet_threshold: int = 3,
+                  history: DataFrame, replies: DataFrame, now: int, folder: str, fleet_threshold: int = 3,
                   responder: tr.Responder | None = None):
     """Answers and audit records for a batch of webhook requests."""
-    by = ["snapshot_id"]
-    keys = [*by, "group_key"]
+    keys = KEYS
     placed = cut_lineage(al.incident_for_event(requests, snapshots, triggers, fleet_threshold)
                          .join(requests.select("request_id", "received_at"), "request_id"))
     wanted = placed.where("found").select(*keys).distinct()
-    relevant = snapshots.join(wanted.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-    problems, _, _ = al.correlate(relevant, triggers, 0, fleet_threshold, all_snapshots=True)
-    problems = cut_lineage(problems)
-    incidents = cut_lineage(al.correlate_incidents(problems, fleet_threshold, by).join(wanted, keys, "left_semi"))
-    membership = cut_lineage(al.incident_membership(problems, by))
-    open_problems = al.unresolved_problems(relevant, None)
-    neighbours = al.host_neighbours(incidents, membership, open_problems, triggers, by)
-    summary = al.recent_metric_summary(incidents, membership, problems, items, history, now, by=by)
-    context = cut_lineage(al.incident_context(incidents, membership, problems, neighbours, summary, by))
-    requests_out = tr.triage_requests(context, membership, keys)
-    replied = tr.run_triage(requests_out, responder, keys) if responder else tr.run_triage_from_table(requests_out, replies, keys)
-    records = cut_lineage(tr.triage_records(cut_lineage(replied), context, keys))
+    context, _, membership = incident_evidence(wanted, snapshots, triggers, items, history, now, 0, fleet_threshold)
+    records = triaged(context, membership, replies, responder, folder)
     answers = (placed.join(records.select(*keys, "headline", "confidence"), keys, "left")
                .select("request_id", "found", "snapshot_id", "group_key", "headline", "confidence"))
     logged = placed.where("found").select("request_id", *keys, F.col("received_at"))
