@@ -29,3 +29,14 @@ def test_removal_matches_a_plain_count(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(d), len(gone), spans)
         assert bytes(got[i].kept) == bytes(b for k, b in enumerate(d) if k not in gone)
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_equal_rows_and_null_keys(spark):
+    rnd = random.Random(3)
+    make = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    twice, once = make(500), make(500)
+    # A text that repeats itself, one of a single character, and copies under equal and null keys.
+    rows = [(None, twice), (None, twice), (1, once), (1, None), (1, None), (2, make(30) + "x" * 300), (3, make(250) * 2)]
+    got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans) for r in got) == [
+        (0, 500, 500, 1), (0, 500, 500, 1), (1, 0, 0, 0), (1, 0, 0, 0), (1, 500, 0, 0), (2, 330, 300, 1), (3, 500, 500, 1)]
