@@ -1,11 +1,11 @@
 """Remove passages of whole lines that an earlier document, or an earlier place in the same one, already has.
 
-A passage starts at a line and runs until it has enough words. Of the lines in
-each passage the one with the smallest hash is its fingerprint, so equal
-passages always have equal fingerprints and neighbours mostly share theirs.
-Only fingerprints that occur in several places are followed up: their passages
-are joined on their whole content, and overlapping matches merge into runs
-that reach as far in both directions as the texts agree.
+A passage starts at a line and runs down until it has enough words, or ends at
+one and runs up. Of the lines in each passage the one with the smallest hash is
+its fingerprint, so equal passages always have equal fingerprints and neighbours
+mostly share theirs. Only fingerprints that occur in several places are followed
+up: their passages are joined on their whole content, and overlapping matches
+merge into runs that reach as far in both directions as the texts agree.
 """
 
 from __future__ import annotations
@@ -48,10 +48,14 @@ def passages(hashes: np.ndarray, words: np.ndarray, count: np.ndarray, min_words
     text = np.repeat(np.arange(len(count)), count)[words > 0]
     line = np.flatnonzero(words > 0)
     hashes, total = hashes[line], np.r_[0, np.cumsum(words[line])]
-    last = np.searchsorted(total, total[:-1] + min_words) - 1  # among the lines with words
-    first = np.flatnonzero(last < len(line))
-    first = first[text[first] == text[last[first]]]
-    last = last[first]
+    each = np.arange(len(line))
+    # Among the lines with words: down from each, and up from each.
+    first = np.r_[each, np.searchsorted(total, total[1:] - min_words, "right") - 1]
+    last = np.r_[np.searchsorted(total, total[:-1] + min_words) - 1, each]
+    inside = (first >= 0) & (last < len(line))
+    first, last = first[inside], last[inside]
+    own = text[first] == text[last]
+    first, last = np.divmod(np.unique(first[own] * len(line) + last[own]), max(len(line), 1))
     if not len(first):
         return first, first, hashes[:0], hashes[:0]
     # Sums of line hashes, each turned by its place, name the contents.
@@ -70,8 +74,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "d
     """One row per document that has lines to remove: its key, ``_text`` (hash of its text) and ``runs``, its
     sorted ranges of line numbers (first and last, from 0).
 
-    A line is removed if it lies in a passage that also starts earlier: in a
-    document with a smaller key (nulls first), or further up in the same one.
+    A line is removed if it lies in a run of lines with ``min_words`` words or
+    more that also starts earlier: in a document with a smaller key (nulls
+    first), or further up in the same one.
     Rows with the same key and text count as one document.
     """
     spark = docs.sparkSession

@@ -42,23 +42,19 @@ def test_quality_rejects_only_strange_texts(spark):
 
 
 def plain_line_dedup(rows, min_words):
-    """Every passage against all earlier ones, in plain loops."""
+    """Every run of lines with enough words against all earlier ones, in plain loops."""
     seen, out = set(), {}
     for key, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = text.split("\n")
         full = [i for i, x in enumerate(lines) if x.split()]
         gone = set()
         for a in range(len(full)):
-            n, b = 0, a
-            while b < len(full) and n < min_words:
-                n += len(lines[full[b]].split())
-                b += 1
-            if n < min_words:
-                break
-            passage = tuple(lines[i].strip() for i in full[a:b])
-            if passage in seen:
-                gone |= set(range(full[a], full[b - 1] + 1))
-            seen.add(passage)
+            for b in range(a, len(full)):
+                run = tuple(lines[i].strip() for i in full[a:b + 1])
+                if sum(len(x.split()) for x in run) >= min_words:
+                    if run in seen:
+                        gone |= set(range(full[a], full[b] + 1))
+                    seen.add(run)
         out[key] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
     return out
 
