@@ -43,19 +43,21 @@ def metric_anomalies(hours: DataFrame, train_until: dt.date, threshold: float =
     ``threshold`` robust deviations from the series' learned baseline.
 
     A series whose baseline has no spread (a flat counter) uses
-    ``min_scale``, so any change from its constant value is flagged.
+    ``min_scale``, so any change from its constant value is flagged. Hours
+    that cannot be scored, because the series has fewer than ``min_samples``
+    earlier values for that hour of day, are returned as ``unscored``.
     """
     base = hourly_baseline(hours, train_until, min_samples)
     scored = (hours.where((F.col("day") >= F.lit(train_until)) & F.col("value_avg").isNotNull())
               .withColumn("hour_of_day", F.hour("hour_ts"))
-              .join(base, ["itemid", "hour_of_day"]))
-    scale = F.greatest(F.col("scale"), F.lit(min_scale))
+              .join(base, ["itemid", "hour_of_day"], "left"))
+    scale = F.when(F.col("scale").isNotNull(), F.greatest(F.col("scale"), F.lit(min_scale)))
     score = (F.col("value_avg") - F.col("expected")) / scale
     return (scored.withColumn("score", score)
-            .where(F.abs(F.col("score")) > threshold)
+            .where(F.col("score").isNull() | (F.abs(F.col("score")) > threshold))
             .select("itemid", "host", "item_name", "metric_family", "clock_epoch", "hour_ts", "value_avg",
                     "expected", F.col("scale"), "train_samples", "score",
-                    F.when(F.col("score") > 0, "high").otherwise("low").alias("direction")))
+                    F.when(F.col("score").isNull(), "unscored").when(F.col("score") > 0, "high").otherwise("low").alias("direction")))
 
 
 def volume_features(daily: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,11 +38,12 @@ def check_range(df: DataFrame, column: str, min_value: float, max_value: float,
                 keys: Sequence[str], inclusive: bool = True) -> DataFrame:
     """Rows whose value lies outside [min, max] (or (min, max)). Null passes, NaN fails."""
     v = F.col(column)
-    if inclusive:
-        outside = (v < min_value) | (v > max_value)
-    else:
-        outside = (v <= min_value) | (v >= max_value)
-    return df.where(outside | F.isnan(v)).select(*keys, v.alias("value"))
+    return df.where(outside_range(v, min_value, max_value, inclusive)).select(*keys, v.alias("value"))
+
+
+def outside_range(v: Column, min_value: float, max_value: float, inclusive: bool = True) -> Column:
+    outside = (v < min_value) | (v > max_value) if inclusive else (v <= min_value) | (v >= max_value)
+    return outside | F.isnan(v)
 
 
 def check_values(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
@@ -105,43 +106,42 @@ DECLARED_CHECKS: tuple[Check, ...] = (
 )
 
 
-def _failure_row(check: Check, failures) -> DataFrame:
-    return failures.select(F.lit(check.table).alias("table_name"), F.lit(check.kind).alias("check_kind"),
-                           F.lit(check.label).alias("columns"), F.col("failures").cast("long"))
+def _labels(check: Check) -> list[Column]:
+    return [F.lit(check.table).alias("table_name"), F.lit(check.kind).alias("check_kind"), F.lit(check.label).alias("columns")]
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
+def _failing(check: Check) -> Column:
+    """Whether a row breaks a check that looks at single rows."""
+    v = F.col(check.columns[0])
+    return v.isNull() if check.kind == "not_null" else outside_range(v, check.min_value, check.max_value)
 
 
 def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """One row per check with its failure count, whether it passed, and
-    whether every check passed. Not-null checks of one table share one scan."""
+    whether every check passed. Checks of single rows share one scan of their
+    table; those of keys and values need one each."""
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for c in checks:
-        if c.kind == "not_null":
+        if c.kind in ("not_null", "accepted_range"):
             by_table.setdefault(c.table, []).append(c)
     for table, group in by_table.items():
-        counts = tables[table].agg(*[F.count_if(F.col(c.columns[0]).isNull()).alias(f"c{i}")
-                                     for i, c in enumerate(group)])
-        for i, c in enumerate(group):
-            parts.append(_failure_row(c, counts.select(F.col(f"c{i}").alias("failures"))))
+        counts = tables[table].agg(*[F.count_if(_failing(c)).alias(f"c{i}") for i, c in enumerate(group)])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(*_labels(c), F.col(f"c{i}").cast("long").alias("failures")) for i, c in enumerate(group)]))))
     for c in checks:
         df = tables.get(c.table)
-        if c.kind == "not_null":
+        if c.kind in ("not_null", "accepted_range"):
             continue
         if c.kind == "unique":
             found = check_unique(df, c.columns[0])
         elif c.kind == "unique_combination":
             found = check_unique_combination(df, c.columns)
-        elif c.kind == "accepted_range":
-            found = check_range(df, c.columns[0], c.min_value, c.max_value, keys=[])
         elif c.kind == "accepted_values":
             found = check_values(df, c.columns[0], c.allowed)
         else:
             raise ValueError(f"unknown check kind {c.kind}")
-        parts.append(_failure_row(c, _count(found)))
+        parts.append(found.agg(F.count(F.lit(1)).alias("failures")).select(*_labels(c), "failures"))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,11 @@ from fleetlens.sources.tables import read_table
 
 
 class Cycle:
-    """Everything one poll cycle derives from the latest (or a chosen) poll."""
+    """Everything one poll cycle derives from the latest (or a chosen) poll.
+
+    ``active`` is a plan only; problems, incidents and membership are stored
+    when they are first used, since several later steps read them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, snapshot_id: int | None = None,
                  min_severity: int = MIN_SEVERITY, fleet_threshold: int = FLEET_THRESHOLD, now: int = NOW):
@@ -26,10 +32,20 @@ class Cycle:
         self.now = now
         sid = self.snapshots.select(F.max("snapshot_id")).scalar() if snapshot_id is None else F.lit(snapshot_id)
         self.snapshot_id = sid
-        problems, _, _ = al.correlate(self.snapshots, self.triggers, min_severity, fleet_threshold, snapshot_id=sid)
-        self.problems = cut_lineage(problems)
-        self.incidents = cut_lineage(al.correlate_incidents(self.problems, fleet_threshold))
-        self.membership = cut_lineage(al.incident_membership(self.problems))
+        self.fleet_threshold = fleet_threshold
+        self.active, _, _ = al.correlate(self.snapshots, self.triggers, min_severity, fleet_threshold, snapshot_id=sid)
+
+    @cached_property
+    def problems(self) -> DataFrame:
+        return cut_lineage(self.active)
+
+    @cached_property
+    def incidents(self) -> DataFrame:
+        return cut_lineage(al.correlate_incidents(self.problems, self.fleet_threshold))
+
+    @cached_property
+    def membership(self) -> DataFrame:
+        return cut_lineage(al.incident_membership(self.problems))
 
     def open_problems(self) -> DataFrame:
         return al.unresolved_problems(self.snapshots, None, self.snapshot_id)
@@ -63,7 +79,7 @@ def active_problems(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_hosts(spark: SparkSession, root: str) -> DataFrame:
     c = Cycle(spark, root)
-    return c.problems.select(*al.PROBLEM_COLUMNS, "host", "hostid", "items", "severity_label")
+    return c.active.select(*al.PROBLEM_COLUMNS, "host", "hostid", "items", "severity_label")
 
 
 def normalize_names(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +88,7 @@ def normalize_names(spark: SparkSession, root: str) -> DataFrame:
 
 def correlate_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incidents of the latest poll."""
-    return Cycle(spark, root).incidents
+    return al.correlate_incidents(Cycle(spark, root).active, FLEET_THRESHOLD)
 
 
 def incident_membership(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetlens.operators import quality as q
 from fleetlens.plans.defaults import LOADED_AT, REFRESH_AS_OF, UNTIL
 from fleetlens.plans.ingest import ExtractRun, _warehouse, run_extract
 from fleetlens.plans.marts import MART_NAMES, build_marts
-from fleetlens.sources.sinks import VersionedStore
+from fleetlens.sources.sinks import TableGroup
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.warehouse import Warehouse
 
@@ -26,12 +26,12 @@ class Refresh:
     published: bool
 
 
-def refresh(warehouse: Warehouse, marts: VersionedStore, items: DataFrame, export: DataFrame,
+def refresh(warehouse: Warehouse, marts: TableGroup, items: DataFrame, export: DataFrame,
             until: int, loaded_at: dt.datetime, as_of: dt.date) -> Refresh:
     """Run the refresh; a failing step raises and later steps do not run.
 
     Marts are staged as new versions next to the published ones and made
-    current only when all checks pass, so a failed check publishes nothing
+    current, all at once, only when all checks pass, so a failed check publishes nothing
     and no step overwrites a table it reads.
     """
     spark = warehouse.spark
@@ -45,8 +45,7 @@ def refresh(warehouse: Warehouse, marts: VersionedStore, items: DataFrame, expor
     passed = checks.agg(F.min(F.col("passed").cast("int"))).first()[0] == 1
     counts = [(name, spark.read.parquet(staged[name]).count()) for name in MART_NAMES]
     if passed:
-        for name in MART_NAMES:
-            marts.publish(name, staged[name])
+        marts.publish_all(version)
     tables = spark.createDataFrame([(n, c, passed) for n, c in counts],
                                    "table_name string, rows bigint, published boolean")
     return Refresh(extract, checks, tables, passed)
@@ -56,7 +55,7 @@ def refresh_marts(spark: SparkSession, root: str, until: int = UNTIL, loaded_at:
                   as_of: dt.date = REFRESH_AS_OF) -> DataFrame:
     """Daily refresh over a warehouse layered on the folder's landed tables."""
     wh = _warehouse(spark, root, "refresh_marts")
-    marts = VersionedStore(spark, f"{wh.location}/marts")
+    marts = TableGroup(spark, f"{wh.location}/marts")
     result = refresh(wh, marts, read_table(spark, root, "metric_items"), read_table(spark, root, "trend_export"),
                      until, loaded_at, as_of)
     return result.tables

@@ -89,9 +89,11 @@ class VersionedStore:
 
     def publish(self, name: str, path: str) -> None:
         """Make a staged version current by appending a pointer row."""
-        version = path.rsplit("v=", 1)[1]
+        self._point(self._pointer_path(name), path.rsplit("v=", 1)[1])
+
+    def _point(self, pointer: str, version: str) -> None:
         (self.spark.createDataFrame([(version, time.time_ns())], _POINTER).coalesce(1)
-         .write.mode("append").json(self._pointer_path(name)))
+         .write.mode("append").json(pointer))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         version = self.current_version(name)
@@ -103,6 +105,17 @@ class VersionedStore:
         return reader.parquet(f"{self.location}/{name}/v={version}")
 
 
+class TableGroup(VersionedStore):
+    """Tables that share one version and one pointer, so they all become current at once."""
+
+    def _pointer_path(self, name: str = "") -> str:
+        return f"{self.location}/_pointers"
+
+    def publish_all(self, version: str) -> None:
+        """Make ``version``, under which every table was staged, current."""
+        self._point(self._pointer_path(), version)
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: the result has no lineage
     before this point, and is computed exactly once."""

@@ -23,10 +23,12 @@ from fleetlens.operators import alerts as al
 from fleetlens.operators import triage as tr
 from fleetlens.schemas import PROBLEM_SNAPSHOTS, SEEN_EVENTS, WEBHOOK_REQUESTS
 from fleetlens.session import cut_lineage
-from fleetlens.sources.sinks import is_file, path_exists, stage_table
+from fleetlens.sources.sinks import is_file, stage_table
 from fleetlens.sources.tables import TableSet
 
 KEYS = ["snapshot_id", "group_key"]
+FIRST_SEEN = T.StructType([*SEEN_EVENTS.fields, T.StructField("snapshot_id", T.LongType())])
+FULL_STATE = 100
 
 
 @dataclass
@@ -81,33 +83,35 @@ def _start(stream: DataFrame, process, paths: StreamPaths, available_now: bool,
     return writer.start()
 
 
-def _earlier_batches(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    known = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    return spark.read.schema(known).parquet(folder).where(F.col("batch") < batch_id).select(*schema.fieldNames())
+def seen_before_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """Events reported by earlier batches, with the poll in which each first appeared.
+
+    Every ``FULL_STATE``-th batch stores the whole set, so only the folders since then are read.
+    """
+    start = max(batch_id - 1, 0) // FULL_STATE * FULL_STATE
+    folders = [f"{folder}/batch={i}" for i in range(start, batch_id)]
+    return spark.read.schema(FIRST_SEEN).parquet(*folders) if folders else spark.createDataFrame([], FIRST_SEEN)
 
 
 def new_incidents_by_snapshot(snapshots: DataFrame, triggers: DataFrame, seen: DataFrame,
                               min_severity: int = 2, fleet_threshold: int = 3):
     """For several complete snapshots at once: the incidents of each that hold
-    an event never reported before.
+    an event not active in any earlier one. ``seen`` names events of other
+    batches and the first snapshot of each.
 
     With cycles run uncapped in snapshot order, the seen set before a
     snapshot is every event active earlier, so an incident is new exactly
     when one of its events first appears in that snapshot. That turns the
     sequential cycle into one set-wise computation over the batch.
-    Returns (new incidents, first appearances of unseen events).
+    Returns (new incidents, first appearances: event, snapshot and incident).
     """
-    problems, incidents, membership = al.correlate(snapshots, triggers, min_severity, fleet_threshold,
-                                                   all_snapshots=True)
-    unseen = membership.join(seen.select("eventid"), "eventid", "left_anti")
-    first = unseen.groupBy("eventid").agg(F.min("snapshot_id").alias("first_snapshot"))
-    fresh = (unseen.join(first, "eventid").where(F.col("snapshot_id") == F.col("first_snapshot"))
-             .groupBy("snapshot_id", "group_key").agg(F.count(F.lit(1)).alias("new_events")))
-    out = (incidents.join(fresh, ["snapshot_id", "group_key"])
-           .select("snapshot_id", "group_key", "kind", "instances", "new_events"))
-    return out, first.select("eventid")
+    _, incidents, membership = al.correlate(snapshots, triggers, min_severity, fleet_threshold,
+                                            all_snapshots=True)
+    first = (membership.select("eventid", "snapshot_id").unionByName(seen)
+             .groupBy("eventid").agg(F.min("snapshot_id").alias("snapshot_id")))
+    appeared = membership.select("eventid", *KEYS).join(first, ["eventid", "snapshot_id"])
+    fresh = appeared.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_events"))
+    return incidents.join(fresh, KEYS).select(*KEYS, "kind", "instances", "new_events"), appeared
 
 
 def report_incidents(wanted: DataFrame, snapshots: DataFrame, tables: TableSet, folder: str, min_severity: int,
@@ -163,7 +167,11 @@ def start_incident_stream(spark: SparkSession, snapshots_path: str, root: str, d
     Every poll's new incidents are triaged, delivered and logged; the events
     they hold count as seen only after that. The other tables under ``root``
     are read anew for every batch. With a ``responder`` the model is called,
-    otherwise stored replies are looked up. A poll must arrive in one file.
+    otherwise stored replies are looked up.
+
+    A poll may arrive in several files, all of them before the next poll's.
+    Each time it is correlated again from all of its rows; only incidents with
+    events not reported yet are triaged and sent.
     """
     paths = StreamPaths(deploy_dir)
     stream = file_stream(spark, PROBLEM_SNAPSHOTS, snapshots_path, max_files_per_trigger)
@@ -171,21 +179,30 @@ def start_incident_stream(spark: SparkSession, snapshots_path: str, root: str, d
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tables = TableSet(session, root)
-        seen = _earlier_batches(session, paths.state, batch_id, SEEN_EVENTS)
-        out, first = new_incidents_by_snapshot(batch, tables.alert_triggers, seen, min_severity, fleet_threshold)
-        out = stage_table(out, f"{paths.output}/batch={batch_id}")
-        audit = report_incidents(out.select(*KEYS), batch, tables, f"{paths.reports}/batch={batch_id}",
+        low, high = batch.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        polls = (session.read.schema(PROBLEM_SNAPSHOTS).parquet(snapshots_path).where(F.col("snapshot_id").between(low, high))
+                 .join(batch.select("snapshot_id").distinct(), "snapshot_id", "left_semi"))
+        seen = seen_before_batch(session, paths.state, batch_id)
+        out, appeared = new_incidents_by_snapshot(polls, tables.alert_triggers, seen, min_severity, fleet_threshold)
+        out.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
+        appeared = cut_lineage(appeared)
+        unsent = appeared.join(seen, "eventid", "left_anti").select(*KEYS).distinct()
+        audit = report_incidents(unsent, polls, tables, f"{paths.reports}/batch={batch_id}",
                                  min_severity, fleet_threshold, senders, responder)
         audit.write.mode("overwrite").json(f"{paths.audit}/batch={batch_id}")
+        first = appeared.select("eventid", "snapshot_id")
+        if batch_id % FULL_STATE == 0:
+            first = first.unionByName(seen).groupBy("eventid").agg(F.min("snapshot_id").alias("snapshot_id"))
         first.write.mode("overwrite").parquet(f"{paths.state}/batch={batch_id}")
 
     return _start(stream, process, paths, available_now, interval)
 
 
 def read_stream_output(spark: SparkSession, deploy_dir: str) -> DataFrame:
-    """Everything a stream has reported so far (without the batch column)."""
-    folder = StreamPaths(deploy_dir).output
-    return spark.read.parquet(folder).drop("batch")
+    """Every new incident so far, as the last batch that held rows of its poll found it."""
+    rows = spark.read.parquet(StreamPaths(deploy_dir).output)
+    latest = rows.groupBy(*KEYS).agg(F.max_by(F.struct("kind", "instances", "new_events"), "batch").alias("latest"))
+    return latest.select(*KEYS, "latest.*")
 
 
 def start_event_triage_stream(spark: SparkSession, requests_path: str, root: str, deploy_dir: str,

@@ -36,6 +36,12 @@ def test_clean_series_have_no_anomalies(spark):
     assert fc.metric_anomalies(_hours(spark), START + dt.timedelta(days=15)).count() == 0
 
 
+def test_hours_of_young_series_are_returned_unscored(spark):
+    hours = _hours(spark).where((F.col("itemid") != 3) | (F.col("day") >= F.lit(START + dt.timedelta(days=12))))
+    got = fc.metric_anomalies(hours, START + dt.timedelta(days=15)).collect()
+    assert len(got) == 5 * 24 and {(r.itemid, r.score, r.direction) for r in got} == {(3, None, "unscored")}
+
+
 def test_learned_forecast_recovers_known_growth(spark):
     """Volumes made up for the test grow at known rates; held-out days check the model."""
     rates = {"a": 0.5, "b": 1.0, "c": 2.0, "d": 0.0, "e": 1.5, "f": 0.25}

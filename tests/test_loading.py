@@ -11,7 +11,7 @@ from fleetlens.plans.ingest import run_extract
 from fleetlens.plans.refresh import refresh
 from fleetlens.schemas import LOAD_STATE, METRIC_ITEMS, TREND_EXPORT, TREND_LOADS
 from fleetlens.sources import ingest
-from fleetlens.sources.sinks import VersionedStore, write_table
+from fleetlens.sources.sinks import TableGroup, write_table
 from fleetlens.sources.tables import read_table, table_path
 from fleetlens.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of_spark
@@ -139,7 +139,7 @@ def test_dedup_tie_breaks(spark):
 
 def test_refresh_publishes_only_when_checks_pass(spark, sf001):
     wh = _warehouse(spark, sf001)
-    marts = VersionedStore(spark, f"{wh.location}/marts")
+    marts = TableGroup(spark, f"{wh.location}/marts")
     items, export = read_table(spark, sf001, "metric_items"), read_table(spark, sf001, "trend_export")
     result = refresh(wh, marts, items, export, 1773619200, LOADED, dt.date(2026, 3, 16))
     failing = [r for r in result.checks.collect() if not r.passed]
@@ -156,7 +156,7 @@ def test_refresh_publishes_clean_data(spark, sf001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="fleetlens-wh-"),
                    trend_archive=[os.path.join(clean_dir, "trend_loads.parquet")],
                    initial_state=table_path(sf001, "load_state"))
-    marts = VersionedStore(spark, f"{wh.location}/marts")
+    marts = TableGroup(spark, f"{wh.location}/marts")
     result = refresh(wh, marts, read_table(spark, sf001, "metric_items"), read_table(spark, sf001, "trend_export"),
                      1773619200, LOADED, dt.date(2026, 3, 16))
     bad = [(r.table_name, r.check_kind, r.columns) for r in result.checks.collect() if not r.passed]
@@ -166,6 +166,17 @@ def test_refresh_publishes_clean_data(spark, sf001):
                                                        if r.table_name == "host_headroom"][0]
 
 
+def test_tables_of_a_group_become_current_together(spark):
+    group = TableGroup(spark, tempfile.mkdtemp(prefix="fleetlens-group-"))
+    for version in (1, 2):
+        for name in ("a", "b"):
+            group.stage(spark.range(version), name, f"v{version}")
+            if version == 2:  # staged, not yet published
+                assert group.read("a").count() == group.read("b").count() == 1
+        group.publish_all(f"v{version}")
+    assert group.read("a").count() == group.read("b").count() == 2
+
+
 def test_checks_catch_planted_defects(spark):
     df = spark.createDataFrame([(1, "a", 50.0, "ok"), (1, "a", None, "bad"), (2, None, 101.0, "ok"),
                                 (3, "", float("nan"), None)], "id long, host string, pct double, status string")

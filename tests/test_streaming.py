@@ -57,10 +57,25 @@ def test_stream_job_equals_cycle_replay(spark, odd):
     assert_same_rows(rows_of_spark(streams.incident_stream(spark, odd)), brute.stream_replay(odd))
 
 
+def test_poll_split_over_two_files_is_reported_as_one(spark, sf001):
+    work = tempfile.mkdtemp(prefix="fleetlens-split-")
+    inbox, deploy = os.path.join(work, "inbox"), os.path.join(work, "deploy")
+    os.makedirs(inbox)
+    # A first state write that was cut off leaves only its temporary folder.
+    os.makedirs(os.path.join(deploy, "seen", "batch=0", "_temporary"))
+    snaps = read_table(spark, sf001, "problem_snapshots")
+    early = (F.col("snapshot_id") == snaps.select(F.min("snapshot_id")).first()[0]) & (F.col("eventid") % 2 == 0)
+    for k, part in enumerate((snaps.where(early), snaps.where(~early))):
+        part.coalesce(1).write.parquet(os.path.join(work, f"part-{k}"))
+        _publish(os.path.join(work, f"part-{k}"), inbox, k)
+        st.start_incident_stream(spark, inbox, sf001, deploy).awaitTermination()
+    assert_same_rows(rows_of_spark(st.read_stream_output(spark, deploy)), brute.stream_replay(sf001))
+
+
 def test_replayed_batch_overwrites_itself(spark, sf001):
     snaps = read_table(spark, sf001, "problem_snapshots")
     triggers = read_table(spark, sf001, "alert_triggers")
-    empty = spark.createDataFrame([], "eventid long")
+    empty = spark.createDataFrame([], st.FIRST_SEEN)
     a, _ = st.new_incidents_by_snapshot(snaps, triggers, empty)
     b, _ = st.new_incidents_by_snapshot(snaps.repartition(5), triggers, empty)
     assert_same_rows(rows_of_spark(a), rows_of_spark(b))
