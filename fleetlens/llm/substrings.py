@@ -104,7 +104,7 @@ def stretches(data: np.ndarray, edges: np.ndarray, length: int, size: int) -> tu
 
 
 def stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.parquet(path)
 
 
@@ -180,7 +180,10 @@ def repeated_starts(texts: DataFrame, length: int, grams: tuple[int, ...], path:
     found = stored(texts.mapInArrow(cut, f"id {kind}, first long, last long, name long, content long, looped boolean"), f"{path}/stretches")
     # A name that occurs once, and in a stretch that does not loop, is no repeat.
     names = found.groupBy("name").agg(F.count("*").alias("n"), (F.bool_or("looped") | (F.min("content") != F.max("content"))).alias("mixed"))
-    near = stored(found.join(names.where("n > 1 or mixed").select("name", "mixed"), "name"), f"{path}/candidates")
+    # Only stretches that share a name with different ones are compared further.
+    compared = (F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("name", "content"))
+    near = stored(found.join(names.where("n > 1 or mixed").select("name", "mixed"), "name").select("id", "first", "last", "mixed", *compared),
+                  f"{path}/candidates")
     contents = stored(near.where("mixed").groupBy("name", "content").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("place")),
                       f"{path}/contents")
     copied = near.where("mixed").join(contents.where("n > 1"), ["name", "content"], "left_semi")
