@@ -98,12 +98,13 @@ def repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def distance(own: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row's counts from a reference distribution."""
-    p = own / np.maximum(own.sum(axis=1, keepdims=True), 1)
+    """Jensen-Shannon distance (0 to 1) of each row's counts from a reference distribution; 1 for a row without counts."""
+    total = own.sum(axis=1, keepdims=True)
+    p = own / np.maximum(total, 1)
     middle = (p + reference) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(reference > 0, reference * np.log2(reference / middle), 0)
-    return np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1))
+    return np.where(total[:, 0] > 0, np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1)), 1.0)
 
 
 def language_references(docs: DataFrame, limits: QualityLimits, text: str = "text", lang: str = "lang") -> list[tuple[np.ndarray, dict[str, int]]]:

@@ -41,6 +41,22 @@ def test_quality_rejects_only_strange_texts(spark):
     assert kept == set(range(60))
 
 
+def test_quality_rejects_texts_without_common_words(spark):
+    rnd = random.Random(5)
+    # Made-up words for the test: two languages in different scripts, and a text that has the common words of neither.
+    tongues = {"en": ("the of and to in is it on as with".split(), "abcdefghij"), "ru": ("и в не на я что он с как это".split(), "абвгдежзик")}
+    rows = []
+    for lang, (common, letters) in tongues.items():
+        rare = ["".join(rnd.choice(letters) for _ in range(7)) for _ in range(3000)]
+        rows += [(lang, " ".join(rnd.choice(common if rnd.random() < 0.5 else rare) for _ in range(300))) for _ in range(60)]
+    rows.append(("en", " ".join("".join(rnd.choice("klmnopqrst") for _ in range(7)) for _ in range(300))))
+    for some in (rows, [r for r in rows if r[0] == "en"]):
+        docs = spark.createDataFrame([(i, t, lang, "x", 1) for i, (lang, t) in enumerate(some)], SCHEMA)
+        got = {r.doc_id: r for r in quality.quality_rules(docs).collect()}
+        assert [i for i, r in got.items() if not r.kept] == [len(some) - 1]
+        assert got[len(some) - 1].word_distance == 1
+
+
 def plain_line_dedup(rows, min_words):
     """Every run of lines with enough words against all earlier ones, in plain loops."""
     seen, out = set(), {}
