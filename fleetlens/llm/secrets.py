@@ -3,7 +3,8 @@
 Assignments, access key ids and long hex strings are found by their form.
 Encoded candidates are decoded first and reported only if their structure
 holds: private keys whose nested lengths fill the value exactly, and signed
-tokens whose header names an algorithm.
+tokens whose header names an algorithm. Keys may be wrapped over several lines,
+have their line breaks written out, or lie in a PEM file that is encoded again.
 """
 
 from __future__ import annotations
@@ -32,11 +33,17 @@ KINDS = (*FORMS, "key", "signed")
 MIN_VALUE, MIN_ACCESS = 8, 16
 
 # A DER sequence starts with M in base64 and 30 in hex; the OpenSSH format starts with its own name.
-PEM = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-Za-z0-9+/_-]{39,}|b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/_-]{20,})={0,2}")
+PEM = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----((?:[^-]|-(?!----))++)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+PEM_HEADER = re.compile(r"^[ \t]*[A-Za-z][A-Za-z0-9-]*:.*$", re.MULTILINE)
+ENCODED_PEM = "LS0tLS1CRUdJTi"  # base64 of the first characters of a PEM file
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?:M[A-Za-z0-9+/_-]{39}|b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/_-]{20}|" + ENCODED_PEM + ")")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+# Line breaks may be written out as \n, as in JSON.
+LINE_BREAK = re.compile(r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n))+[ \t]*")
 HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}(?![0-9A-Fa-f])")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 OPENSSH = b"openssh-key-v1\0"
+PASSWORD_SCHEMES = bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01")  # object ids of PKCS #5 and PKCS #12
 
 
 def from_base64(text: str) -> bytes:
@@ -68,7 +75,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether the value is an OpenSSH key, or a DER sequence that holds a version number and then key material."""
+    """Whether the value is an OpenSSH key, or a DER sequence that holds key material after a version number or a password scheme."""
     if data.startswith(OPENSSH):
         names, at = [], len(OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options
@@ -80,13 +87,90 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = der_items(outer[0][1])
-    if not inner or len(inner) < 2 or inner[0][0] != 2 or len(inner[0][1]) != 1:
+    if not inner or len(inner) < 2:
+        return False
+    if inner[0][0] == 0x30:  # encrypted: scheme and wrapped key
+        scheme = der_items(inner[0][1])
+        return len(inner) == 2 and inner[1][0] == 4 and bool(scheme) and scheme[0][0] == 6 and scheme[0][1].startswith(PASSWORD_SCHEMES)
+    if inner[0][0] != 2 or len(inner[0][1]) != 1:
         return False
     if inner[1][0] == 0x30:  # algorithm and wrapped key
         return len(inner) > 2 and inner[2][0] == 4 and bool(der_items(inner[1][1]))
     return inner[1][0] == 4 or len(inner) >= 6 and all(tag == 2 for tag, _ in inner)
 
 
+def is_pem_key(body: str) -> bool:
+    """Whether the text between the BEGIN and END of a PEM block is a private key; it may have header lines and escapes."""
+    body = re.sub(r"\\+u00([0-9A-Fa-f]{2})", lambda m: chr(int(m[1], 16)), body)
+    body = re.sub(r"\\+[nr]", "\n", body).replace("\\", "")
+    data = from_base64(PEM_HEADER.sub("", body))
+    if any("ENCRYPTED" in h for h in PEM_HEADER.findall(body)):  # whole cipher blocks, without a structure of their own
+        return bool(data) and len(data) % 8 == 0
+    return is_private_key(data)
+
+
+def stated_size(data: bytes) -> int:
+    """Length of a key by its own account, as far as ``data`` shows it; 0 if it gives none."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for skip in (0, 0, 0, 4, 0):  # cipher, key derivation, its options; after the number of keys the public and the private one
+            at += skip
+            at += 4 + int.from_bytes(data[at:at + 4])
+        return at
+    if len(data) < 6 or data[0] != 0x30:
+        return 0
+    n = max(data[1] - 128, 0)
+    return 2 + n + int.from_bytes(data[2:2 + n]) if 0 < n <= 4 else 2 + data[1] if not n else 0
+
+
+def base64_lines(text: str, at: int) -> Iterator[tuple[str, int]]:
+    """Lines of the base64 value that starts at ``at``, each with its end in the text; padding ends the value."""
+    while line := BASE64_LINE.match(text, at):
+        end = line.end()
+        while end < len(text) and text[end] == "=" and end < line.end() + 2:
+            end += 1
+        yield line[0], end
+        gap = LINE_BREAK.match(text, end)
+        if end > line.end() or not gap:
+            return
+        at = gap.end()
+
+
+def encoded_key_end(text: str, at: int) -> int:
+    """End of the private key, or of the PEM file with one, whose base64 starts at ``at``; 0 if there is none."""
+    if text.startswith(ENCODED_PEM, at):
+        lines: list[str] = []
+        ends = []
+        for line, end in base64_lines(text, at):
+            if lines and line.startswith(ENCODED_PEM):  # the next file
+                break
+            lines.append(line)
+            ends.append(end)
+        value = "".join(lines)
+        # Words on the lines below may have been taken along; they decode to something after the last block.
+        decoded = from_base64(value[:-1] if len(value) % 4 == 1 else value).decode("latin-1")
+        size = max((m.end() for m in PEM.finditer(decoded) if is_pem_key(m[1])), default=0)
+        total = 0
+        for line, end in zip(lines, ends, strict=True):
+            total += len(line)
+            if size and 3 * total // 4 >= size:
+                return end
+        return 0
+    value, size, end = "", 0, 0
+    for line, end in base64_lines(text, at):
+        value += line
+        if 3 * len(value) // 4 < size:
+            continue
+        size = stated_size(from_base64(value[:len(value) // 4 * 4]))
+        if 3 * len(value) // 4 >= size:
+            break
+        if size > len(text) - at:
+            if not value.startswith("b3Bl"):
+                return 0
+            break
+    return end if is_private_key(from_base64(value)) else 0
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     """Whether the header is a JSON object that names an algorithm, and the payload decodes."""
     try:
@@ -101,11 +185,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in FORMS["assign"].finditer(text) if len(m[2]) >= MIN_VALUE]
     spans += [(m.start(), 1, m.end()) for m in FORMS["access"].finditer(text) if len(m[0]) >= MIN_ACCESS]
     spans += [(m.start(), 2, m.end()) for m in FORMS["hex"].finditer(text)]
-    keys = [(m.start(), 3, m.end()) for m in PEM.finditer(text) if is_private_key(from_base64(m[1]))]
+    keys = [(m.start(), 3, m.end()) for m in PEM.finditer(text) if is_pem_key(m[1])]
     inside = list(keys)
-    for form, decode in ((BASE64, from_base64), (HEX, lambda h: bytes.fromhex(h) if len(h) % 2 == 0 else b"")):
-        keys += [(m.start(), 3, m.end()) for m in form.finditer(text)
-                 if is_private_key(decode(m[0])) and not any(a <= m.start() < b for a, _, b in inside)]
+    found = [(m.start(), encoded_key_end(text, m.start())) for m in BASE64.finditer(text)]
+    found += [(m.start(), m.end()) for m in HEX.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
+    keys += [(start, 3, end) for start, end in found if end and not any(a <= start < b for a, _, b in inside)]
     signed = [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     return sorted(spans + keys + signed)
 
@@ -152,7 +236,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
         for batch in batches:
             texts = batch.column(at)
             suspect = pc.fill_null(pc.match_substring_regex(
-                texts, r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-fA-F]{32}|eyJ|PRIVATE KEY|M[A-Za-z0-9+/_-]{39}|b3BlbnNzaC1"), False)
+                texts, r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-fA-F]{32}|eyJ|PRIVATE KEY|M[A-Za-z0-9+/_-]{39}|b3BlbnNzaC1|LS0tLS1CRUdJTi"), False)
             fixed = pa.array([masked(t) for t in texts.filter(suspect).to_pylist()], texts.type)
             yield batch.set_column(at, text, pc.replace_with_mask(texts, suspect, fixed))
 
