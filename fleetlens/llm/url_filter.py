@@ -4,7 +4,7 @@ The URLs that rules accept and those they reject train one model each: the
 chance of a character after the three before it, smoothed with shorter
 contexts. A URL without a rule is judged by the difference of the two mean log
 likelihoods. The threshold is calibrated on labelled URLs that trained neither
-model. All work is done by SQL functions.
+model. Rules look at host and path, the models at the whole URL. All work is done by SQL functions.
 """
 
 from __future__ import annotations
@@ -85,11 +85,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "
     Null and empty URLs are judged like any other; equal URLs alike.
     """
     host, path = host_and_path(F.col(url))
-    parsed = pages.select(F.col(key), host.alias("host"), path.alias("path"))
+    parsed = pages.select(F.col(key), host.alias("host"), path.alias("path"), F.coalesce(F.col(url), F.lit("")).alias("_text"))
     rule, verdict = fitting_rule(rules, F.col("host"), F.col("path"))
-    judged = parsed.withColumns({"rule": rule, "_side": verdict, "_url": F.unhex(F.md5(F.concat("host", "path")))})
+    judged = parsed.withColumns({"rule": rule, "_side": verdict, "_url": F.unhex(F.md5("_text"))})
     # Rows per character carry a digest, not the URL, which may be long.
-    texts = judged.groupBy("_url").agg(F.min("_side").alias("_side"), F.first(F.concat("host", "path")).alias("_text"))
+    texts = judged.groupBy("_url").agg(F.min("_side").alias("_side"), F.first("_text").alias("_text"))
     held_out = F.pmod(F.xxhash64("_url"), F.lit(FOLDS)) == 0
     each = texts.select("_url", "_side", held_out.alias("_held"), F.explode(grams(F.col("_text"))).alias("gram"))
     trains = lambda side: F.sum(F.when((F.col("_side") == side) & ~F.col("_held"), 1).otherwise(0)).alias(side)

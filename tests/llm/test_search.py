@@ -40,6 +40,19 @@ def test_rules_and_models(spark):
     assert {r.verdict for r in url_filter.filter_urls(pages, []).collect()} == {"allow"}
 
 
+def test_urls_are_judged_as_a_whole(spark):
+    rnd = random.Random(9)
+    good, bad = ("news", "science", "library", "garden"), ("casino", "xbonus", "jackpot", "zpoker")
+    urls = [f"http://a.com/index.php?p={rnd.choice(good)}-{rnd.choice(good)}{rnd.randint(1, 99)}" for _ in range(300)]
+    urls += [f"http://a.net/es/index.php?p={rnd.choice(bad)}-{rnd.choice(bad)}{rnd.randint(1, 99)}" for _ in range(300)]
+    judged = [f"http://a.org/index.php{sign}p={w}-{w}" for sign in "?#" for w in good + bad]
+    pages = spark.createDataFrame(list(enumerate(urls + judged)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.filter_urls(pages, RULES).collect()}
+    own = [got[len(urls) + i] for i in range(len(judged))]
+    assert [r.verdict for r in own] == (["allow"] * 4 + ["block"] * 4) * 2
+    assert {(r.host, r.path) for r in own} == {("a.org", "/index.php")}
+
+
 def test_neighbours_recall_and_order(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((30, 24))
