@@ -1,24 +1,25 @@
 """Quality rules for documents: counts of repetition and symbols, and distance from ordinary language.
 
 Reference histograms of character classes and of common words are gathered per
-language over all documents. A document is compared with every language and
-judged by the nearest, using the Jensen-Shannon distance, so a wrong or missing
-language label does no harm.
+language over all documents. A document is compared with its own language and
+with all large ones, and judged by the nearest, using the Jensen-Shannon
+distance. So a wrong or missing label does no harm to a text in a large language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.words import NOT_SPACE, slices, split_parts, sums
-from fleetlens.session import ship_package
+from fleetlens.session import new_work_dir, ship_package
 
 CLASSES = ("lower", "upper", "digit", "space", "mark", "symbol", "other")
 SYMBOLS = b"#*$%&|<>"
@@ -36,7 +37,7 @@ class QualityLimits:
     judged_chars: int = 200  # shorter texts are not compared by character classes
     judged_words: int = 100  # nor those with fewer words by common words
     common_words: int = 64
-    max_languages: int = 256  # the largest ones have a reference; codes beyond that are compared with these
+    max_languages: int = 256  # the largest ones, with which all documents are compared beside their own
 
 
 def byte_classes() -> np.ndarray:
@@ -107,11 +108,18 @@ def distance(own: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(total[:, 0] > 0, np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1)), 1.0)
 
 
-def language_references(docs: DataFrame, limits: QualityLimits, text: str = "text", lang: str = "lang") -> list[tuple[np.ndarray, dict[str, int]]]:
-    """Per language: how many characters of each class it has, and how often each of its common words occurs.
+Reference = tuple[np.ndarray, dict[str, int]]  # characters of each class, and how often each common word occurs
 
-    Every document counts. Tasks add up their own texts first; the driver gets
-    ``common_words`` rows per language and the class sums.
+
+def language_of(lang: str) -> Column:
+    return F.coalesce(F.col(lang).cast("string"), F.lit(""))
+
+
+def language_references(docs: DataFrame, limits: QualityLimits, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``lang``, ``word`` and ``n``: how often each language has each of its common words, and characters of each class.
+
+    Every document counts. Tasks add up their own texts first. A name that
+    starts with a space is no word: it stands for a character class.
     """
     ship_package(docs.sparkSession)
 
@@ -130,35 +138,53 @@ def language_references(docs: DataFrame, limits: QualityLimits, text: str = "tex
             yield pa.record_batch([names.take(pa.array([i for i, _ in by], pa.int64())), pa.array([f" {CLASSES[k]}" for _, k in by], pa.string()),
                                    pa.array([int(classes[own == i, k].sum()) for i, k in by], pa.int64())], names=["lang", "word", "n"])
 
-    # A name that starts with a space is no word: it stands for a character class.
-    counted = (docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).cast("string"))
+    counted = (docs.select(language_of(lang).alias("lang"), F.col(text).cast("string"))
                .mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     is_class = F.col("word").startswith(" ")
     # The rank is limited before rows are moved, so a language's whole vocabulary never meets in one task.
     best = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     words = counted.where(~is_class).withColumn("place", best).where(F.col("place") <= limits.common_words).drop("place")
-    top = words.unionByName(counted.where(is_class))
-    rows: dict[str, dict[str, int]] = {}
-    for r in top.select("lang", "word", "n").toLocalIterator():
-        rows.setdefault(r.lang, {})[r.word] = r.n
-    found = []
-    for name in sorted(rows, key=lambda x: (-sum(rows[x].values()), x))[:limits.max_languages]:
-        own = rows[name]
-        classes = np.array([own.pop(f" {c}", 0) for c in CLASSES], float)
-        if own:
-            found.append((classes, own))
-    return found
+    path = new_work_dir(docs.sparkSession, "languages")
+    words.unionByName(counted.where(is_class)).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def as_reference(counts: dict[str, int]) -> Reference:
+    return (np.array([counts.get(f" {c}", 0) for c in CLASSES], float),
+            {word: n for word, n in sorted(counts.items()) if not word.startswith(" ")})
+
+
+def compare(docs: DataFrame, columns: list[Column], judge: Callable[[list[Reference], Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+            schema: object, limits: QualityLimits, text: str, lang: str) -> DataFrame:
+    """The ``columns`` of ``docs`` through ``judge``, which is given the references of the large languages.
+
+    Documents in other languages come with two more columns: the language and its own reference.
+    """
+    counts = language_references(docs, limits, text, lang)
+    # A language without words has no reference.
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"), F.min(F.col("word").startswith(" ")).alias("empty")).where("not empty")
+    names = [r.lang for r in sizes.orderBy(F.desc("size"), "lang").limit(limits.max_languages + 1).collect()]
+    large = names[:limits.max_languages]
+    rows: dict[str, dict[str, int]] = {name: {} for name in large}
+    for r in counts.where(F.col("lang").isin(large)).collect():
+        rows[r.lang][r.word] = r.n
+    run = partial(judge, [as_reference(own) for own in rows.values()])
+    if len(names) == len(large):
+        return docs.select(*columns).mapInArrow(run, schema)
+    is_large = language_of(lang).isin(large)
+    own = (counts.where(~F.col("lang").isin(large)).join(sizes.select("lang"), "lang", "left_semi")
+           .groupBy(F.col("lang").alias("_lang")).agg(F.collect_list(F.struct("word", "n")).alias("_own")))
+    small = docs.select(*columns, language_of(lang).alias("_tongue")).where(~F.col("_tongue").isin(large))
+    small = small.join(own, F.col("_tongue") == F.col("_lang"), "left").drop("_tongue")
+    return docs.where(is_large).select(*columns).mapInArrow(run, schema).unionByName(small.mapInArrow(run, schema))
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def verdicts(texts: pa.Array, references: list[tuple[np.ndarray, dict[str, int]]], limits: QualityLimits) -> dict[str, np.ndarray]:
-    """Counts, distances from the nearest language and verdicts of many texts."""
-    codes, words, n = split_parts(texts)
-    classes = class_counts(texts)
-    repeat = repeated_words(codes, n)
-    by_class, by_word = np.full((2, len(texts)), 1.0 if references else 0.0)
+def nearest(codes: np.ndarray, words: pa.Array, n: np.ndarray, classes: np.ndarray, references: list[Reference]) -> np.ndarray:
+    """Smallest distance of each text from the references, by character classes and by common words."""
+    by_class, by_word = np.ones((2, len(n)))
     for reference, common in references:
         by_class = np.minimum(by_class, distance(classes, reference / reference.sum()))
         # Among the common words only: how common they are together differs between kinds of text.
@@ -168,6 +194,27 @@ def verdicts(texts: pa.Array, references: list[tuple[np.ndarray, dict[str, int]]
         grid = np.repeat(np.arange(len(n)), n)[hit] * len(common) + place[hit]
         own = np.bincount(grid, minlength=len(n) * len(common)).reshape(len(n), len(common))
         by_word = np.minimum(by_word, distance(own, weight / weight.sum()))
+    return np.stack([by_class, by_word])
+
+
+def verdicts(texts: pa.Array, references: list[Reference], limits: QualityLimits, langs: pa.Array | None = None,
+             own: pa.Array | None = None) -> dict[str, np.ndarray]:
+    """Counts, distances from the nearest language and verdicts of many texts.
+
+    Texts in a small language come with its name and reference.
+    """
+    codes, words, n = split_parts(texts)
+    classes = class_counts(texts)
+    repeat = repeated_words(codes, n)
+    found = nearest(codes, words, n, classes, references) if references else np.zeros((2, len(texts)))
+    if langs is not None:
+        code = langs.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        order = np.argsort(code, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(code[order])) + 1):
+            if len(rows) and code[rows[0]] >= 0:
+                reference = as_reference({x["word"]: x["n"] for x in own[int(rows[0])].as_py()})
+                found[:, rows] = np.minimum(found[:, rows], nearest(*split_parts(texts.take(pa.array(rows))), classes[rows], [reference]))
+    by_class, by_word = found
     failed = (n < limits.min_words) | (100 * repeat > limits.max_repeat_percent * n)
     strange = ((classes.sum(axis=1) >= limits.judged_chars) & (by_class > limits.max_class_distance)
                | (n >= limits.judged_words) & (by_word > limits.max_word_distance))
@@ -185,29 +232,27 @@ def quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits(), key:
     null; equal rows are judged alike. A table without words gives no reference,
     and then the counts alone decide. Other columns of ``docs`` are not read.
     """
-    references = language_references(docs, limits, text, lang)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(references: list[Reference], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = verdicts(batch.column(1), references, limits)
+            found = verdicts(batch.column(1), references, limits, *batch.columns[2:])
             columns = [pa.array(v, pa.int64()) if k in COUNTS else pa.array(v) for k, v in found.items()]
             yield pa.record_batch([batch.column(0), *columns], names=[key, *found])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(
-        judge, f"{key} {kind}, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, kept boolean, class_distance double, word_distance double")
+    schema = f"{key} {kind}, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, kept boolean, class_distance double, word_distance double"
+    return compare(docs, [F.col(key), F.col(text).cast("string")], judge, schema, limits, text, lang)
 
 
 def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits(), text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs``, as they are, whose text ``quality_rules`` keeps."""
-    references = language_references(docs, limits, text, lang)
-    at = docs.columns.index(text)
+    at, width = docs.columns.index(text), len(docs.columns)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(references: list[Reference], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = pa.record_batch([batch.column(at)], names=[text])
-            kept = [verdicts(s.column(0), references, limits)["kept"] for s in slices(iter([part]), 0)]
+            part = batch.select([at, *range(width, batch.num_columns)])
+            kept = [verdicts(s.column(0), references, limits, *s.columns[1:])["kept"] for s in slices(iter([part]), 0)]
             if kept:
-                yield batch.filter(pa.array(np.concatenate(kept)))
+                yield batch.select(range(width)).filter(pa.array(np.concatenate(kept)))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return compare(docs, [F.col(c) for c in docs.columns], keep, docs.schema, limits, text, lang)

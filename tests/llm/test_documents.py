@@ -57,6 +57,20 @@ def test_quality_rejects_texts_without_common_words(spark):
         assert got[len(some) - 1].word_distance == 1
 
 
+def test_quality_compares_every_language_with_itself(spark):
+    rnd = random.Random(7)
+    rows = []
+    for lang in range(270):  # made-up languages that share no word; the later ones are smaller
+        words = [f"{''.join(rnd.choice('abcdefghij') for _ in range(6))}{chr(0x4E00 + lang)}" for _ in range(30)]
+        rows += [(f"l{lang}", " ".join(rnd.choice(words) for _ in range(400 - lang))) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, lang, "x", 1) for i, (lang, t) in enumerate([*rows, ("none", None)])], SCHEMA)
+    got = {r.doc_id: r for r in quality.quality_rules(docs).collect()}
+    assert len(got) == len(rows) + 1 and [i for i, r in got.items() if not r.kept] == [len(rows)]
+    assert max(got[i].word_distance for i in range(len(rows))) < 0.5
+    kept = quality.keep_good_documents(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(rows)))
+
+
 def plain_line_dedup(rows, min_words):
     """Every run of lines with enough words against all earlier ones, in plain loops."""
     seen, out = set(), {}
