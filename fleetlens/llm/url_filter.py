@@ -2,9 +2,11 @@
 
 The URLs that rules accept and those they reject train one model each: the
 chance of a character after the three before it, smoothed with shorter
-contexts. A URL without a rule is judged by the difference of the two mean log
-likelihoods. The threshold is calibrated on labelled URLs that trained neither
-model. Rules look at host and path, the models at the whole URL. All work is done by SQL functions.
+contexts. What the rule itself matched is left out, as all URLs of its side
+share it and none of those to be judged has it. A URL without a rule is judged
+by the difference of the two mean log likelihoods. The threshold is the one with
+the fewest errors on labelled URLs that trained neither model. Rules look at
+host and path, the models at the whole URL. All work is done by SQL functions.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.session import new_work_dir
@@ -21,6 +23,7 @@ ORDER = 4  # characters in a gram: three of context and the one predicted
 SMOOTHING = 2.0  # weight of the shorter context, in observations
 ALPHABET = 256.0
 FOLDS = 5  # one fold of the labelled URLs calibrates the threshold
+STEP = 0.02  # resolution of the threshold
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -47,6 +50,12 @@ def fitting_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -
     return name, verdict
 
 
+def without_rule(url: Column, host: Column, rule: Column) -> Column:
+    """The URL without the end of its host and the start of its path that the rule matched; whole where there is no rule."""
+    at = F.instr(url, "://") + 3 + F.length(host) - F.length(F.substring_index(rule, "/", 1))
+    return F.coalesce(F.concat(url.substr(F.lit(1), at - 1), url.substr(at + F.length(rule), F.length(url))), url)
+
+
 def grams(text: Column) -> Column:
     """Every character of the text with the ``ORDER - 1`` before it; line feeds stand for those before the start."""
     padded = F.concat(F.lit("\n" * (ORDER - 1)), text, F.lit("\r"))
@@ -76,37 +85,53 @@ def gram_scores(counted: DataFrame) -> DataFrame:
     return out.select("gram", (F.log(chance[ALLOW]) - F.log(chance[BLOCK])).alias("score"))
 
 
+def best_threshold(scored: DataFrame) -> Column:
+    """The ``score`` under which labelled URLs are rejected with the smallest sum of both sides' error rates.
+
+    Null if a side has no URL. Scores are counted in steps first, so what is
+    sorted does not grow with the URLs. In a gap between scores the middle is taken.
+    """
+    counts = scored.groupBy(F.floor(F.col("score") / STEP).alias("step")).agg(
+        *(F.count_if(F.col("_side") == s).alias(s) for s in (ALLOW, BLOCK)))
+    below, everything = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    share = {s: F.try_divide(F.coalesce(F.sum(s).over(below), F.lit(0)), F.sum(s).over(everything)) for s in (ALLOW, BLOCK)}
+    middle = (F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, F.col("step")) + F.col("step")) * (STEP / 2)
+    cuts = counts.select(middle.alias("cut"), (share[ALLOW] + 1 - share[BLOCK]).alias("errors"))
+    return cuts.select(F.min_by("cut", "errors")).scalar()
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id", url: str = "url") -> DataFrame:
     """One row per row of ``pages``: key, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     The verdict is the rule's, else that of the models: ``allow`` if the mean
-    score per character reaches the threshold. Where the rules accept or reject
-    no URL at all there is nothing to learn from, and the rest is allowed.
+    score per character reaches the threshold. With so few labelled URLs that
+    the fold for calibration, or the rest, lacks a side, all of them train and
+    calibrate. Where the rules accept or reject no URL at all there is nothing
+    to learn from, and the rest is allowed.
     Null and empty URLs are judged like any other; equal URLs alike.
     """
     host, path = host_and_path(F.col(url))
     parsed = pages.select(F.col(key), host.alias("host"), path.alias("path"), F.coalesce(F.col(url), F.lit("")).alias("_text"))
     rule, verdict = fitting_rule(rules, F.col("host"), F.col("path"))
     judged = parsed.withColumns({"rule": rule, "_side": verdict, "_url": F.unhex(F.md5("_text"))})
-    # Rows per character carry a digest, not the URL, which may be long.
-    texts = judged.groupBy("_url").agg(F.min("_side").alias("_side"), F.first("_text").alias("_text"))
-    held_out = F.pmod(F.xxhash64("_url"), F.lit(FOLDS)) == 0
-    each = texts.select("_url", "_side", held_out.alias("_held"), F.explode(grams(F.col("_text"))).alias("gram"))
-    trains = lambda side: F.sum(F.when((F.col("_side") == side) & ~F.col("_held"), 1).otherwise(0)).alias(side)
     path = new_work_dir(pages.sparkSession, "url-models")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{path}/{name}")
         return frame.sparkSession.read.parquet(f"{path}/{name}")
 
+    # Rows per character carry a digest, not the URL, which may be long.
+    own = without_rule(F.col("_text"), F.col("host"), F.col("rule"))
+    texts = stored(judged.groupBy("_url").agg(F.min("_side").alias("_side"), F.first(own).alias("_own")), "texts")
+    fold = F.pmod(F.xxhash64("_url"), F.lit(FOLDS)) == 0
+    # Both sides in the fold and in the rest make four combinations.
+    split = texts.where("_side is not null").select(F.count_distinct("_side", fold) == 4).scalar()
+    each = texts.select("_url", "_side", (fold & split).alias("_held"), F.explode(grams(F.col("_own"))).alias("gram"))
+    trains = lambda side: F.sum(F.when((F.col("_side") == side) & ~F.col("_held"), 1).otherwise(0)).alias(side)
     counted = stored(each.groupBy("gram").agg(trains(ALLOW), trains(BLOCK)), "grams")
     scores = stored(gram_scores(counted), "scores")
     # A URL's repeated grams and its length are settled by the mean.
     scored = stored(each.join(scores, "gram").groupBy("_url", "_side", "_held").agg(F.avg("score").alias("score")), "urls")
-    side = lambda f, s: f(F.when(F.col("_side") == s, F.col("score")))
-    # The threshold lies as many standard deviations from the one group as from the other.
-    spread = lambda s: F.coalesce(side(F.stddev_pop, s), F.lit(0.0)) + 1e-6
-    threshold = scored.where("_held").select(
-        ((side(F.avg, ALLOW) * spread(BLOCK) + side(F.avg, BLOCK) * spread(ALLOW)) / (spread(ALLOW) + spread(BLOCK))).alias("t")).scalar()
+    threshold = best_threshold(scored.where(F.col("_side").isNotNull() & (F.col("_held") | ~split)))
     own = scored.withColumn("_model", F.when(F.col("score") < threshold, BLOCK).otherwise(ALLOW)).select("_url", "score", "_model")
     return judged.join(own, "_url").select(key, "host", "path", "rule", F.coalesce("_side", "_model").alias("verdict"), "score")

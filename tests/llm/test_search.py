@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from fleetlens.llm import neighbours, url_filter
 
@@ -53,6 +54,44 @@ def test_urls_are_judged_as_a_whole(spark):
     assert {(r.host, r.path) for r in own} == {("a.org", "/index.php")}
 
 
+@pytest.mark.parametrize("rejected", ["http://xxzq.net/es/qzzx7", "http://qzzx.net/es/xxzq5", "http://zxqx.net/es/qzzx1"])
+def test_one_rejected_url_is_enough(spark, rejected):
+    rnd = random.Random(8)
+    good = "lorem dolor amet".split()
+    urls = [f"http://{rnd.choice(good)}.com/{rnd.choice(good)}{rnd.randint(1, 999)}" for _ in range(100)]
+    judged = [rejected.replace(".net/es/", ".org/"), "http://dolor.org/amet5"]
+    pages = spark.createDataFrame(list(enumerate([*judged, rejected, *urls])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, RULES).collect()}
+    assert (got[0], got[1]) == ("block", "allow")
+
+
+def plain_score(url, models):
+    """Mean log-likelihood difference of a URL's characters, in plain loops over (allow, block) training texts."""
+    def chance(gram, texts):
+        p = 1 / 256
+        for k in range(1, 5):
+            ends, context = gram[4 - k:], gram[4 - k:3]
+            grams = [t[i:i + 4] for t in texts for i in range(len(t) - 3)]
+            seen = sum(g.endswith(ends) for g in grams)
+            total = sum(g[4 - k:3] == context for g in grams)
+            p = (seen + 2 * p) / (total + 2)
+        return p
+
+    text = f"\n\n\n{url}\r"
+    grams = [text[i:i + 4] for i in range(len(text) - 3)]
+    return sum(math.log(chance(g, models[0]) / chance(g, models[1])) for g in grams) / len(grams)
+
+
+def test_scores_match_plain_loops(spark):
+    urls = ["http://ab.com/abba", "http://xy.net/es/yxxy", "http://ab.org/yx", "http://q.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.score for r in url_filter.filter_urls(pages, RULES).collect()}
+    own = ["http://ab.abba", "http://xy.yxxy", *urls[2:]]  # without what the rules matched
+    models = [[f"\n\n\n{own[i]}\r"] for i in (0, 1)]
+    for i, text in enumerate(own):
+        assert got[i] == pytest.approx(plain_score(text, models))
+
+
 def test_neighbours_recall_and_order(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((30, 24))
