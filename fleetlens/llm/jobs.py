@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import line_dedup, neighbours, packing, quality, secrets, simhash, substrings, token_files, tokens, url_filter
+from fleetlens.llm import line_dedup, neighbours, packing, quality, secrets, sharding, simhash, substrings, token_files, tokens, url_filter
 from fleetlens.session import new_work_dir
 from fleetlens.sources.tables import table_path
 
@@ -68,3 +68,14 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
     """What is left of every document without strings of 200 bytes that occur elsewhere, as a digest."""
     return substrings.remove_repeats(table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards chosen by ``doc_id``, and where each would be with a ninth."""
+    text = F.coalesce("text", F.lit(""))
+    measured = table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    tree = sharding.even_tree(8)
+    grown = sharding.place(measured, sharding.with_own_region(tree, 8), names=("grown_region", "grown_rack", "grown_shard"))
+    return sharding.number_slots(sharding.place(grown, tree)).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "region", "rack")
