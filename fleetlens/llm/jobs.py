@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import line_dedup, neighbours, packing, quality, secrets, sharding, simhash, substrings, token_files, tokens, url_filter
+from fleetlens.llm import lexical, line_dedup, neighbours, packing, quality, secrets, sharding, simhash, substrings, token_files, tokens, url_filter
 from fleetlens.session import new_work_dir
 from fleetlens.sources.tables import table_path
 
@@ -79,3 +79,8 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     grown = sharding.place(measured, sharding.with_own_region(tree, 8), names=("grown_region", "grown_rack", "grown_shard"))
     return sharding.number_slots(sharding.place(grown, tree)).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "region", "rack")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty best documents for every benchmark item."""
+    return lexical.rank_documents(table(spark, root, "benchmark"), table(spark, root, "documents"))
