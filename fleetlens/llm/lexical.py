@@ -27,8 +27,9 @@ from fleetlens.llm.words import slices, split_parts
 from fleetlens.session import new_work_dir, ship_package
 
 BLOCK_TERMS = 20_000  # about so many terms, repeats included, make a block of items
-CELLS = 1 << 22  # numbers in a batch's table of documents and terms
-DOC_LEAF, DOC_FANOUT, ITEM_FANOUT = 32, 4, 4
+CELLS = 1 << 20  # numbers in a batch's table of documents and terms
+SLICE_BYTES = 2 << 20  # text split into terms at once
+DOC_LEAF, DOC_FANOUT, ITEM_FANOUT = 4, 4, 4
 
 
 # Terms ------------------------------------------------------------------------
@@ -60,7 +61,7 @@ def term_vectors(rows: DataFrame, key: str, text: str, wanted: np.ndarray | None
     ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             codes, hashes, count = split_terms(batch.column(1))
             owner = np.repeat(np.arange(len(count)), count)
             if wanted is not None:
@@ -114,18 +115,14 @@ def item_tree(terms: list[np.ndarray], common: np.ndarray) -> ItemNode:
     return nodes[0]
 
 
-def document_tree(values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Order of the documents (rows) and the levels of their tree, from the leaves up: each node's largest value by term.
-
-    Documents are neighbours if the same term is worth most in them.
-    """
-    order = np.lexsort((values.max(axis=1), values.argmax(axis=1)))
-    level = np.maximum.reduceat(values[order], np.arange(0, len(values), DOC_LEAF), axis=0)
+def document_tree(values: np.ndarray) -> list[np.ndarray]:
+    """Levels of the tree over documents (rows), from the leaves up: the largest value below each node by term."""
+    level = np.maximum.reduceat(values, np.arange(0, len(values), DOC_LEAF), axis=0)
     levels = [level]
     while len(level) > 1:
         level = np.maximum.reduceat(level, np.arange(0, len(level), DOC_FANOUT), axis=0)
         levels.append(level)
-    return order, levels
+    return levels
 
 
 @dataclass
@@ -156,8 +153,10 @@ class Best:
 
 def search(root: ItemNode, ids: np.ndarray, values: np.ndarray, best: Best) -> None:
     """Enter the documents ``ids`` with these ``values`` (rows; terms are columns) into ``best``."""
-    order, levels = document_tree(values)
+    # Documents are neighbours if the same term is worth most in them.
+    order = np.lexsort((values.max(axis=1), values.argmax(axis=1)))
     values, ids = values[order], ids[order]
+    levels = document_tree(values)
 
     def visit(node: ItemNode, level: int, nodes: np.ndarray) -> None:
         bound = levels[level][np.ix_(nodes, node.terms)].sum(axis=1)

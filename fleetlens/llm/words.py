@@ -19,12 +19,12 @@ SPACE = r"[\t-\r ]"
 NOT_SPACE = r"[^\t-\r ]"
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about ``SLICE_BYTES`` of text; nulls in column ``text`` become empty."""
+def slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``size`` bytes of text; nulls in column ``text`` become empty."""
     for batch in batches:
         filled = pc.fill_null(batch.column(text), "")
         batch = batch.set_column(text, batch.schema.names[text], filled.cast(pa.large_string()))
-        for a, b in text_slices(batch.column(text), SLICE_BYTES):
+        for a, b in text_slices(batch.column(text), size):
             yield batch[a:b]
 
 
