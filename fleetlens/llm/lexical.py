@@ -151,29 +151,37 @@ class Best:
                 self.needed[item] = scores[first[-1]]
 
 
-def search(root: ItemNode, ids: np.ndarray, values: np.ndarray, best: Best) -> None:
-    """Enter the documents ``ids`` with these ``values`` (rows; terms are columns) into ``best``."""
-    # Documents are neighbours if the same term is worth most in them.
-    order = np.lexsort((values.max(axis=1), values.argmax(axis=1)))
-    values, ids = values[order], ids[order]
-    levels = document_tree(values)
+@dataclass
+class Batch:
+    """Documents with their values (rows; terms are columns), in the order of the tree over them."""
+
+    ids: np.ndarray
+    values: np.ndarray
+    levels: list[np.ndarray]
 
-    def visit(node: ItemNode, level: int, nodes: np.ndarray) -> None:
-        bound = levels[level][np.ix_(nodes, node.terms)].sum(axis=1)
+    def visit(self, node: ItemNode, level: int, nodes: np.ndarray, best: Best) -> None:
+        """Enter the documents below ``nodes`` of a level into ``best``, for the items of ``node``."""
+        bound = self.levels[level][np.ix_(nodes, node.terms)].sum(axis=1)
         nodes = nodes[bound >= best.needed[node.items].min()]
         if not len(nodes):
             return
-        if level or not node.children:
-            fanout, size = (DOC_FANOUT, len(levels[level - 1])) if level else (DOC_LEAF, len(ids))
+        if level or not node.children:  # a leaf of documents is opened for single items only
+            fanout, size = (DOC_FANOUT, len(self.levels[level - 1])) if level else (DOC_LEAF, len(self.ids))
             nodes = (nodes[:, None] * fanout + np.arange(fanout)).ravel()
             nodes = nodes[nodes < size]
         if not level and not node.children:
-            best.add(int(node.items[0]), values[np.ix_(nodes, node.terms)].sum(axis=1), ids[nodes])
+            best.add(int(node.items[0]), self.values[np.ix_(nodes, node.terms)].sum(axis=1), self.ids[nodes])
             return
         for child in node.children or [node]:
-            visit(child, max(level - 1, 0), nodes)
+            self.visit(child, max(level - 1, 0), nodes, best)
 
-    visit(root, len(levels) - 1, np.arange(1))
+
+def search(root: ItemNode, ids: np.ndarray, values: np.ndarray, best: Best) -> None:
+    """Enter the documents ``ids`` with these ``values`` (rows; terms are columns) into ``best``."""
+    # Documents are neighbours if the same term is worth most in them.
+    order = np.lexsort((values.max(axis=1), values.argmax(axis=1)))
+    levels = document_tree(values := values[order])
+    Batch(ids[order], values, levels).visit(root, len(levels) - 1, np.arange(1), best)
 
 
 # Jobs -------------------------------------------------------------------------
