@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import format_epoch_utc, group_key, severity_label
@@ -223,8 +223,22 @@ def host_neighbours(incidents: DataFrame, membership: DataFrame, open_problems:
     return joined.select(*by, "group_key", "hostid", others.alias("other_problems_on_host"))
 
 
+def samples_before(history: DataFrame, wanted: DataFrame, hours: int) -> DataFrame:
+    """For each row of ``wanted`` (``itemid``, ``now`` and other columns), the item's samples of the ``hours`` up to ``now``.
+
+    Both sides meet by item and hour, so no sample is compared with windows far from it.
+    """
+    low, high = wanted.agg(F.min("now"), F.max("now")).first()
+    if low is None:
+        return wanted.join(history, "itemid").where(F.lit(False))
+    hour = lambda t: F.floor(t / 3600)
+    spans = wanted.withColumn("_hour", F.explode(F.sequence(hour(F.col("now") - 3600 * hours), hour(F.col("now")))))
+    near = keep_keys(history.where(F.col("clock").between(low - 3600 * hours, high)), wanted, ["itemid"]).withColumn("_hour", hour(F.col("clock")))
+    return near.join(spans, ["itemid", "_hour"]).where(F.col("clock").between(F.col("now") - 3600 * hours, F.col("now"))).drop("_hour")
+
+
 def recent_metric_summary(incidents: DataFrame, membership: DataFrame, problems: DataFrame,
-                          items: DataFrame, history: DataFrame, now: int, hours: int = 6,
+                          items: DataFrame, history: DataFrame, now: int | DataFrame, hours: int = 6,
                           cap: int = 200, by: Sequence[str] = ()) -> DataFrame:
     """Statistics over the newest ``cap`` samples of each single incident's metric.
 
@@ -232,9 +246,10 @@ def recent_metric_summary(incidents: DataFrame, membership: DataFrame, problems:
     a numeric item with samples since now - hours. The per-item limit is a
     rank filter that Spark also applies before the shuffle, so a high-rate
     counter never ships more than ``cap`` rows per task.
-    """
-    from pyspark.sql import Window
 
+    ``now`` may also be a table with the ``now`` of each row of ``by`` columns.
+    Then each incident sees only samples up to its own time.
+    """
     rep = (representatives(problems, membership, by)
            .select(*by, "group_key", F.get(F.col("items"), 0)["itemid"].alias("itemid")))
     single = incidents.where(F.col("kind") == "single").select(*by, "group_key").join(rep, [*by, "group_key"])
@@ -242,10 +257,15 @@ def recent_metric_summary(incidents: DataFrame, membership: DataFrame, problems:
     wanted = single.select("itemid").join(numeric.select("itemid"), "itemid")
     # Only the incidents' items are ranked: the small item set filters the
     # time-bounded scan before any shuffle, and the rank limit runs map-side.
-    recent = keep_keys(history.where(F.col("clock") >= F.lit(now - 3600 * hours)), wanted, ["itemid"])
-    w = Window.partitionBy("itemid").orderBy(F.col("clock").desc(), F.col("ns").desc(), F.col("value").desc())
+    if isinstance(now, DataFrame):
+        keys = [*by, "itemid"]
+        recent = samples_before(history, single.join(numeric.select("itemid"), "itemid").join(now, list(by)).select(*keys, "now").distinct(), hours)
+    else:
+        keys = ["itemid"]
+        recent = keep_keys(history.where(F.col("clock") >= F.lit(now - 3600 * hours)), wanted, keys)
+    w = Window.partitionBy(*keys).orderBy(F.col("clock").desc(), F.col("ns").desc(), F.col("value").desc())
     kept = recent.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
-    stats = (kept.groupBy("itemid").agg(
+    stats = (kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("samples"),
         F.min_by("value", "_rn").alias("latest"),
         F.min("value").alias("min"),
@@ -253,7 +273,7 @@ def recent_metric_summary(incidents: DataFrame, membership: DataFrame, problems:
         F.round(F.avg("value"), 4).alias("mean"),
         F.max_by("value", "_rn").alias("first_in_window"))
         .join(numeric, "itemid"))
-    out = single.join(stats, "itemid", "left")
+    out = single.join(stats, keys, "left")
     has = F.col("samples").isNotNull()
     return out.select(*by, "group_key", "itemid",
                       F.when(has, F.col("item")).alias("item"), F.when(has, F.col("units")).alias("units"),

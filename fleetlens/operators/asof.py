@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import ntz_to_epoch
+from fleetlens.functions.columns import ntz_literal, ntz_to_epoch
 from fleetlens.operators.ranking import global_rank
 
 BUCKET_SECONDS = 3600
@@ -24,6 +26,20 @@ def poll_intervals(snapshots: DataFrame) -> DataFrame:
     return numbered.join(successor, "_seq", "left").drop("_seq")
 
 
+def polls_between(snapshots: DataFrame, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
+    """Rows of the polls that are current at some time from ``first`` to ``last``; none without these times.
+
+    The poll current at ``first`` is looked for in the day before, and further back only if there is none.
+    """
+    if first is None:
+        return snapshots.where(F.lit(False))
+    at = F.col("polled_at")
+    earlier = snapshots.where(at <= ntz_literal(first)).select("polled_at")
+    start = (earlier.where(at >= ntz_literal(first - dt.timedelta(days=1))).agg(F.max(at)).first()[0]
+             or earlier.agg(F.max(at)).first()[0] or first)
+    return snapshots.where(at.between(ntz_literal(start), ntz_literal(last)))
+
+
 def latest_poll_at(events: DataFrame, snapshots: DataFrame, time_col: str) -> DataFrame:
     """Add ``snapshot_id``: the poll with the latest polled_at <= ``time_col``.
 

@@ -53,6 +53,8 @@ FALLBACK_ACTION = "Review the raw response in the audit log."
 
 CONFIDENCE_COLORS = {"high": "attention", "medium": "warning", "low": "accent"}
 CHANNEL_ORDER = ("card", "ack")
+# What every record of the audit log holds, whether a poll or a request led to it.
+AUDIT_COLUMNS = ("logged_at", "source", "request_id", "group_key", "context", "triage", "delivered_to")
 
 
 def context_json(context: DataFrame) -> Column:
@@ -137,7 +139,7 @@ def triage_records(answers: DataFrame, context: DataFrame, keys: Sequence[str] =
     """
     keys = list(keys)
     joined = (answers.select(*keys, "text", "truncated")
-              .withColumn("_obj", reply_object(F.col("text")))
+              .withColumn("_obj", reply_object(F.col("text"), readable=True))
               .join(context.select(*keys, "problem"), keys, "left"))
     obj = F.col("_obj")
     has = obj.isNotNull()
@@ -291,7 +293,10 @@ def delivery_receipts(sent: DataFrame, incidents: DataFrame, keys: Sequence[str]
 
 def audit_records(context: DataFrame, triage: DataFrame, logged_at: Column, source: str,
                   receipts: DataFrame | None = None, keys: Sequence[str] = ("group_key",)) -> DataFrame:
-    """One audit record per triaged incident, the same schema for every source."""
+    """One audit record per triaged incident: ``AUDIT_COLUMNS`` and, in front of the group key, any further ``keys``.
+
+    ``request_id`` is null; a run that answers requests puts theirs in.
+    """
     keys = list(keys)
     triage_json = F.to_json(F.struct(*TRIAGE_FIELDS, "_raw"))
     rows = context.select(*keys, context_json(context).alias("context")).join(
@@ -300,7 +305,7 @@ def audit_records(context: DataFrame, triage: DataFrame, logged_at: Column, sour
         rows = rows.join(receipts.select(*keys, "delivered_to"), keys, "left")
     else:
         rows = rows.withColumn("delivered_to", F.lit(None).cast("array<string>"))
-    return rows.select(logged_at.alias("logged_at"), F.lit(source).alias("source"), *keys,
+    return rows.select(logged_at.alias("logged_at"), F.lit(source).alias("source"), F.lit(None).cast("long").alias("request_id"), *keys,
                        "context", "triage", "delivered_to")
 
 

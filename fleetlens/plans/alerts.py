@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import alerts as al
+from fleetlens.operators import handling
 from fleetlens.plans.defaults import FLEET_THRESHOLD, MIN_SEVERITY, NOW
 from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import read_table
@@ -145,3 +146,8 @@ def incident_for_event(spark: SparkSession, root: str) -> DataFrame:
     return al.incident_for_event(read_table(spark, root, "webhook_requests"),
                                  read_table(spark, root, "problem_snapshots"),
                                  read_table(spark, root, "alert_triggers"), FLEET_THRESHOLD)
+
+
+def alert_handling_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of alert make the most work, and how long they wait."""
+    return handling.alert_handling_report(read_table(spark, root, "problem_snapshots"), read_table(spark, root, "alert_triggers"), MIN_SEVERITY)

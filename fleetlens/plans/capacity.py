@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity as cap
+from fleetlens.operators import utilization
 from fleetlens.plans.defaults import AS_OF, LOADED_AT, TREND_WINDOW_DAYS
 from fleetlens.sources import ingest
 from fleetlens.sources.tables import read_table
@@ -79,3 +81,17 @@ def fleet_daily(spark: SparkSession, root: str) -> DataFrame:
 def orphan_trends(spark: SparkSession, root: str) -> DataFrame:
     """Landed trend history that the catalog join drops."""
     return cap.orphan_trends(latest_trends(spark, root), item_catalog(spark, root))
+
+
+def utilization_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, window_days: int = TREND_WINDOW_DAYS) -> DataFrame:
+    """Typical, extreme and peak load of every percent metric other than disk space; only its trends in the window are moved."""
+    last = (as_of - dt.date(1970, 1, 1)).days
+    items = utilization.percent_items(item_catalog(spark, root))
+    trends = (read_table(spark, root, "trend_loads").where(F.col("clock").between((last - window_days) * 86400, (last + 1) * 86400 - 1))
+              .join(items.select("itemid"), "itemid", "left_semi"))
+    return utilization.utilization_report(cap.metric_hours(cap.latest_trends(trends), items))
+
+
+def capacity_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the growth forecast of every past day was off, 1, 7 and 14 days later."""
+    return utilization.forecast_backtest(filesystem_daily(spark, root))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import loads
+from fleetlens.operators.capacity import latest_trends
 from fleetlens.plans.defaults import HISTORY_FROM, LOADED_AT, SELECT_FROM, UNTIL
 from fleetlens.schemas import TREND_LOADS
 from fleetlens.session import new_work_dir
@@ -154,3 +156,22 @@ def land_items(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_A
     wh = Warehouse(spark, new_work_dir(spark, "land_items"))
     wh.replace_items(landed_rows(spark, root, loaded_at))
     return wh.items()
+
+
+def load_reconciliation(spark: SparkSession, root: str, time_from: int = SELECT_FROM, time_till: int = UNTIL) -> DataFrame:
+    """Day by day, where the landed trends differ from the upstream store."""
+    landed = (read_table(spark, root, "trend_loads").where(F.col("clock").between(time_from, time_till))
+              .join(_item_ids(spark, root), "itemid", "left_semi"))
+    upstream = ingest.land_trends(select_trends(spark, root, time_from, time_till), LOADED_AT)
+    return loads.reconcile_loads(upstream, latest_trends(landed))
+
+
+def trend_gap_repair(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild hours that the landed trends lack from raw samples and append them; returns the rows appended.
+
+    The load state stays as it is. Without a ``warehouse``, one layered on the folder's tables is used.
+    """
+    wh = warehouse or _warehouse(spark, root, "trend_gap_repair")
+    samples = read_table(spark, root, "history_samples").join(_item_ids(spark, root), "itemid", "left_semi")
+    appended = wh.append_trends(loads.rebuild_missing_hours(samples, wh.trends(), loaded_at))
+    return spark.read.schema(TREND_LOADS).parquet(appended.path)

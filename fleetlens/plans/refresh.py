@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from fleetlens.operators import quality as q
 from fleetlens.plans.defaults import LOADED_AT, REFRESH_AS_OF, UNTIL
 from fleetlens.plans.ingest import ExtractRun, _warehouse, run_extract
 from fleetlens.plans.marts import MART_NAMES, build_marts
+from fleetlens.session import new_work_dir
+from fleetlens.sources.ingest import stored_watermark
 from fleetlens.sources.sinks import TableGroup
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.warehouse import Warehouse
@@ -59,3 +62,27 @@ def refresh_marts(spark: SparkSession, root: str, until: int = UNTIL, loaded_at:
     result = refresh(wh, marts, read_table(spark, root, "metric_items"), read_table(spark, root, "trend_export"),
                      until, loaded_at, as_of)
     return result.tables
+
+
+SCHEDULE = (dt.datetime(2026, 3, 15, 6), dt.datetime(2026, 3, 16, 6), dt.datetime(2026, 3, 16, 12))
+
+
+def refresh_series(spark: SparkSession, root: str, location: str | None = None, runs: Sequence[dt.datetime] = SCHEDULE) -> DataFrame:
+    """Scheduled refreshes, one after the other, on the lasting warehouse at ``location``: one row per run.
+
+    Landed items, trends, load state and marts all live there, so a later call,
+    also in a new process, goes on where the last run ended. A new warehouse
+    begins with the folder's landed trends and load state. Without a location a
+    new one is made. A run whose checks fail keeps what it loaded, and the marts published before.
+    """
+    location = location or new_work_dir(spark, "refresh_series")
+    warehouse = Warehouse(spark, location)
+    warehouse.take_over(read_table(spark, root, "trend_loads"), read_table(spark, root, "load_state"))
+    rows = []
+    for number, at in enumerate(sorted(runs), 1):
+        until = int(at.replace(tzinfo=dt.timezone.utc).timestamp())
+        done = refresh(warehouse, TableGroup(spark, f"{location}/marts"), read_table(spark, root, "metric_items"),
+                       read_table(spark, root, "trend_export"), until, at, at.date())
+        rows.append((number, done.extract.since, until, done.extract.rows_loaded, stored_watermark(warehouse.state()),
+                     warehouse.trends().count(), done.published))
+    return spark.createDataFrame(rows, "run int, since long, until long, rows_loaded long, watermark long, landed_rows long, published boolean")

@@ -4,29 +4,39 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.columns import ntz_literal
 from fleetlens.operators import triage as tr
 from fleetlens.plans.alerts import Cycle
-from fleetlens.plans.defaults import LOADED_AT
+from fleetlens.plans.defaults import FLEET_THRESHOLD, LOADED_AT, NOW
 from fleetlens.session import new_work_dir
 from fleetlens.sources.sinks import append_json, stage_table
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import TableSet, read_table
+from fleetlens.streaming.incidents import triage_events
 
 
 class Triage:
-    """Requests, stored-reply answers, triage records and outbox of one cycle."""
+    """Requests, stored-reply answers, triage records and outbox of one cycle.
+
+    Answers and records are made, and stored before anything reads them, when they are first used.
+    """
 
     def __init__(self, cycle: Cycle, context: DataFrame | None = None):
         self.cycle = cycle
         self.context = cycle.context() if context is None else context
         self.requests = tr.triage_requests(self.context, cycle.membership)
         self.work_dir = new_work_dir(cycle.spark, "triage")
-        # Answers are stored before anything reads them.
-        self.answers = stage_table(tr.run_triage_from_table(self.requests, cycle.replies), f"{self.work_dir}/replies")
-        self.records = stage_table(tr.triage_records(self.answers, self.context), f"{self.work_dir}/triage")
+
+    @cached_property
+    def answers(self) -> DataFrame:
+        return stage_table(tr.run_triage_from_table(self.requests, self.cycle.replies), f"{self.work_dir}/replies")
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return stage_table(tr.triage_records(self.answers, self.context), f"{self.work_dir}/triage")
 
     def report(self) -> DataFrame:
         return tr.report_messages(self.context, self.records)
@@ -83,9 +93,19 @@ def delivery_receipts(spark: SparkSession, root: str, senders: Mapping[str, tr.S
     return Triage(Cycle(spark, root)).deliver(senders)
 
 
-def audit_log(spark: SparkSession, root: str, logged_at: dt.datetime = LOADED_AT) -> DataFrame:
-    """Audit records that a poll run appends for the latest poll's incidents."""
-    t = Triage(Cycle(spark, root))
-    rows = tr.audit_records(t.context, t.records, ntz_literal(logged_at), "poll", t.deliver())
-    append_json(rows, f"{t.work_dir}/audit")
-    return spark.read.schema(rows.schema).json(f"{t.work_dir}/audit")
+def audit_log(spark: SparkSession, root: str, source: str = "poll", logged_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Append one run's audit records to a log and return them.
+
+    A 'poll' run logs every incident of the latest poll, a 'webhook' run every
+    stored request whose event was active when it arrived.
+    """
+    if source == "poll":
+        t = Triage(Cycle(spark, root))
+        rows, folder = tr.audit_records(t.context, t.records, ntz_literal(logged_at), source, t.deliver()), t.work_dir
+    else:
+        tables, folder = TableSet(spark, root), new_work_dir(spark, "webhooks")
+        _, found = triage_events(tables.webhook_requests, tables.problem_snapshots, tables.alert_triggers, tables.metric_items,
+                                 tables.history_samples, tables.triage_replies, NOW, folder, FLEET_THRESHOLD)
+        rows = found.withColumn("logged_at", ntz_literal(logged_at))
+    append_json(rows, f"{folder}/audit")
+    return spark.read.schema(rows.schema).json(f"{folder}/audit")

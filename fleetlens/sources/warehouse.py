@@ -81,6 +81,15 @@ class Warehouse:
         got = obs.get
         return LoadResult(path, int(got.get("rows", 0)), got.get("newest"))
 
+    def take_over(self, trends: DataFrame, state: DataFrame) -> None:
+        """Begin a new warehouse with landed trends and a load state; one that has a state stays as it is.
+
+        The state is stored last, so a warehouse with one is complete.
+        """
+        if self.store.current_version("load_state") is None:
+            self.append_trends(trends)
+            self.replace_state(state)
+
     # load state ----------------------------------------------------------
     def state(self) -> DataFrame:
         df = self.store.read("load_state", LOAD_STATE)

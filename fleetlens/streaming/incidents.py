@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.functions.columns import ntz_to_epoch
 from fleetlens.operators import alerts as al
 from fleetlens.operators import triage as tr
+from fleetlens.operators.asof import polls_between
 from fleetlens.schemas import PROBLEM_SNAPSHOTS, SEEN_EVENTS, WEBHOOK_REQUESTS
 from fleetlens.session import cut_lineage
-from fleetlens.sources.sinks import is_file, stage_table
+from fleetlens.sources.sinks import is_file, path_exists, stage_table
 from fleetlens.sources.tables import TableSet
 
 KEYS = ["snapshot_id", "group_key"]
@@ -56,6 +57,10 @@ class StreamPaths:
     def reports(self) -> str:
         return f"{self.root}/reports"
 
+    @property
+    def last_poll(self) -> str:
+        return f"{self.root}/last_poll"
+
     @property
     def rejected(self) -> str:
         return f"{self.root}/rejected"
@@ -119,10 +124,10 @@ def report_incidents(wanted: DataFrame, snapshots: DataFrame, tables: TableSet,
     """Triage and deliver the ``wanted`` incidents of several polls; returns their audit records.
 
     Replies, triage records and the outbox are stored in ``folder`` before
-    anything is sent. The metric window ends with the newest poll.
+    anything is sent. The metric window of an incident ends with its poll.
     """
     polls = snapshots.groupBy("snapshot_id").agg(F.min("polled_at").alias("logged_at"))
-    now = polls.select(F.max(ntz_to_epoch(F.col("logged_at")))).first()[0] or 0
+    now = polls.select("snapshot_id", ntz_to_epoch(F.col("logged_at")).alias("now"))
     context, incidents, membership = incident_evidence(
         wanted, snapshots, tables.alert_triggers, tables.metric_items, tables.history_samples, now, min_severity, fleet_threshold)
     records = triaged(context, membership, tables.triage_replies, responder, folder)
@@ -131,12 +136,15 @@ def report_incidents(wanted: DataFrame, snapshots: DataFrame, tables: TableSet,
     sent = stage_table(tr.send_outbox(box, senders, KEYS), f"{folder}/sent")
     receipts = tr.delivery_receipts(sent, incidents, KEYS)
     audit = tr.audit_records(context, records, F.lit(None).cast("timestamp_ntz"), "poll", receipts, KEYS)
-    return audit.drop("logged_at").join(polls, "snapshot_id").select("logged_at", "source", *KEYS, "context", "triage", "delivered_to")
+    return audit.drop("logged_at").join(polls, "snapshot_id").select(*tr.AUDIT_COLUMNS)
 
 
 def incident_evidence(wanted: DataFrame, snapshots: DataFrame, triggers: DataFrame, items: DataFrame, history: DataFrame,
-                      now: int, min_severity: int, fleet_threshold: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Context, incident rows and membership of the ``wanted`` incidents (``snapshot_id``, ``group_key``)."""
+                      now: int | DataFrame, min_severity: int, fleet_threshold: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Context, incident rows and membership of the ``wanted`` incidents (``snapshot_id``, ``group_key``).
+
+    ``now`` ends the metric window, either one for all or each poll's own (see ``recent_metric_summary``).
+    """
     by = ["snapshot_id"]
     relevant = snapshots.join(wanted.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
     problems, _, _ = al.correlate(relevant, triggers, min_severity, fleet_threshold, all_snapshots=True)
@@ -171,7 +179,8 @@ def start_incident_stream(spark: SparkSession, snapshots_path: str, root: str, d
 
     A poll may arrive in several files, all of them before the next poll's.
     Each time it is correlated again from all of its rows; only incidents with
-    events not reported yet are triaged and sent.
+    events not reported yet are triaged and sent. Only the last poll of a batch can
+    still go on, so its rows are kept for the next one and no older file is read again.
     """
     paths = StreamPaths(deploy_dir)
     stream = file_stream(spark, PROBLEM_SNAPSHOTS, snapshots_path, max_files_per_trigger)
@@ -179,9 +188,13 @@ def start_incident_stream(spark: SparkSession, snapshots_path: str, root: str, d
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tables = TableSet(session, root)
-        low, high = batch.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-        polls = (session.read.schema(PROBLEM_SNAPSHOTS).parquet(snapshots_path).where(F.col("snapshot_id").between(low, high))
-                 .join(batch.select("snapshot_id").distinct(), "snapshot_id", "left_semi"))
+        before = f"{paths.last_poll}/batch={batch_id - 1}"
+        polls = batch
+        if batch_id and path_exists(session, before):
+            begun = session.read.schema(PROBLEM_SNAPSHOTS).parquet(before)
+            polls = batch.unionByName(begun.join(batch.select("snapshot_id").distinct(), "snapshot_id", "left_semi"))
+        newest = polls.select(F.max("snapshot_id")).first()[0]
+        polls.where(F.col("snapshot_id") == newest).write.mode("overwrite").parquet(f"{paths.last_poll}/batch={batch_id}")
         seen = seen_before_batch(session, paths.state, batch_id)
         out, appeared = new_incidents_by_snapshot(polls, tables.alert_triggers, seen, min_severity, fleet_threshold)
         out.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
@@ -239,8 +252,9 @@ def start_event_triage_stream(spark: SparkSession, requests_path: str, root: str
 def triage_events(requests: DataFrame, snapshots: DataFrame, triggers: DataFrame, items: DataFrame,
                   history: DataFrame, replies: DataFrame, now: int, folder: str, fleet_threshold: int = 3,
                   responder: tr.Responder | None = None):
-    """Answers and audit records for a batch of webhook requests."""
+    """Answers and audit records for a batch of webhook requests. Only the polls that were current at their arrivals are read."""
     keys = KEYS
+    snapshots = polls_between(snapshots, *requests.agg(F.min("received_at"), F.max("received_at")).first())
     placed = cut_lineage(al.incident_for_event(requests, snapshots, triggers, fleet_threshold)
                          .join(requests.select("request_id", "received_at"), "request_id"))
     wanted = placed.where("found").select(*keys).distinct()
@@ -248,11 +262,9 @@ def triage_events(requests: DataFrame, snapshots: DataFrame, triggers: DataFrame
     records = triaged(context, membership, replies, responder, folder)
     answers = (placed.join(records.select(*keys, "headline", "confidence"), keys, "left")
                .select("request_id", "found", "snapshot_id", "group_key", "headline", "confidence"))
-    logged = placed.where("found").select("request_id", *keys, F.col("received_at"))
+    logged = placed.where("found").select("request_id", *keys, F.col("received_at").alias("logged_at"))
     audit = (tr.audit_records(context, records, F.lit(None).cast("timestamp_ntz"), "webhook", keys=keys)
-             .drop("logged_at").join(logged, keys)
-             .select(F.col("received_at").alias("logged_at"), "source", "group_key", "context", "triage",
-                     "delivered_to", "request_id"))
+             .drop("logged_at", "request_id").join(logged, keys).select(*tr.AUDIT_COLUMNS))
     return answers, audit
 
 

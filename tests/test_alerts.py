@@ -93,10 +93,6 @@ def _incidents(spark, rows, threshold=3):
     return al.correlate_incidents(al.normalize_names(df), threshold).orderBy("group_key").collect()
 
 
-def _rows(names_hosts, severity=4, start=1000):
-    return [(start + i, n, 1_700_000_000 + i, severity, h, 10 + i) for i, (n, h) in enumerate(names_hosts)]
-
-
 # Made-up problems: (name, host, severity), and the incidents they must give: key -> (kind, instances, hosts, severity).
 GROUPING = {
     "below the threshold": ([("Fan slow", "n1", 3), ("Fan slow", "n2", 4)], {"Fan slow": ("single", 2, ["n1", "n2"], 4)}),
@@ -107,6 +103,8 @@ GROUPING = {
                     {"Fan slow": ("single", 1, ["n1"], 2), "Fan stopped": ("single", 1, ["n1"], 5)}),
     "instance ids": ([("job_0c0ffee1 late", "n1", 2), ("job_beefcafe late", "n2", 3), ("job_12345 late", "n4", 2)],
                      {"job_* late": ("fleet", 3, ["n1", "n2", "n4"], 3)}),
+    "versions": ([("Relay 3.20.1 stuck", "n1", 2), ("Relay 3.9.14.2 stuck", "n2", 4), ("Relay 3.9 stuck", "n2", 2)],
+                 {"Relay * stuck": ("single", 2, ["n1", "n2"], 4), "Relay 3.9 stuck": ("single", 1, ["n2"], 2)}),
 }
 
 
@@ -125,17 +123,6 @@ def test_rank_order(spark):
     assert [r.name for r in al.rank_incidents(incidents).orderBy("rank").collect()] == ["everywhere", "early", "late", "mild"]
 
 
-def test_hex_suffix_variants_share_a_key(spark):
-    df = spark.createDataFrame([("svc_14fa09 and svc_14fa09 stopped",), ("svc_8f811e7b and svc_8f811e7b stopped",)], "name string")
-    keys = {r.k for r in df.select(al.group_key_column("name").alias("k")).collect()}
-    assert keys == {"svc_* and svc_* stopped"}
-
-
-def test_version_variants_share_a_key(spark):
-    df = spark.createDataFrame([("Updater152.0.7933.0 down",), ("Updater150.0.7863.0 down",)], "name string")
-    assert {r.k for r in df.select(al.group_key_column("name").alias("k")).collect()} == {"Updater* down"}
-
-
 def test_mask_edges(spark):
     cases = {
         "svc_abcd x": "svc_abcd x",              # 4 hex digits: kept
@@ -155,17 +142,31 @@ def test_mask_edges(spark):
     assert {r.k for r in again.select(al.group_key_column("name").alias("k")).collect()} == set(cases.values())
 
 
-def test_different_alerts_keep_different_keys(spark):
-    inc = _incidents(spark, _rows([("Disk low", "a"), ("Agent down", "a"), ("Service down", "a"),
-                                   ("Disk critically low", "a")]))
-    assert len(inc) == 4
-
-
 def test_merged_names_are_counted(spark):
     (inc,) = _incidents(spark, [(i, f"job_{i}0000a late", 100, 2, "n1", 1) for i in (3, 1, 2, 1)])
     assert (inc.name, inc.name_variants, inc.instances) == ("job_10000a late  (+2 name variants)", 3, 4)
 
 
+def test_each_poll_has_its_own_metric_window(spark, sf001):
+    from fleetlens.functions.columns import ntz_to_epoch
+    from fleetlens.plans.alerts import Cycle
+    from fleetlens.sources.tables import TableSet
+
+    tables = TableSet(spark, sf001)
+    polls = (tables.problem_snapshots.groupBy("snapshot_id").agg(F.max(ntz_to_epoch(F.col("polled_at"))).alias("now"))
+             .where(F.col("snapshot_id").isin(100500, 100600, 100672)))
+    snapshots = tables.problem_snapshots.join(polls.select("snapshot_id"), "snapshot_id", "left_semi")
+    problems, incidents, membership = al.correlate(snapshots, tables.alert_triggers, all_snapshots=True)
+    got = rows_of_spark(al.recent_metric_summary(incidents, membership, problems, tables.metric_items, tables.history_samples, polls, by=["snapshot_id"]))
+    want = []
+    for sid, now in rows_of_spark(polls):
+        cycle = Cycle(spark, sf001, sid, now=now)
+        cycle.history = cycle.history.where(F.col("clock") <= now)  # what had been measured by then
+        want += [(sid, *r) for r in rows_of_spark(cycle.metric_summary())]
+    assert_same_rows(got, want)
+    assert any(r[6] for r in got)
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     from fleetlens.sources.tables import read_table
     snaps = read_table(spark, sf001, "problem_snapshots")

@@ -47,9 +47,10 @@ def test_stream_with_restart_equals_cycle_replay(spark, sf001):
     got = rows_of_spark(st.read_stream_output(spark, deploy))
     assert_same_rows(got, brute.stream_replay(sf001))
     # Each reported incident was triaged, sent on both channels and logged once.
-    logged = spark.read.json(st.StreamPaths(deploy).audit).select("snapshot_id", "group_key", "triage", "delivered_to").collect()
-    reported = {(r.snapshot_id, r.group_key) for r in st.read_stream_output(spark, deploy).collect()}
-    assert len(logged) == len(reported) and {(r.snapshot_id, r.group_key) for r in logged} == reported
+    logged = spark.read.json(st.StreamPaths(deploy).audit).select("logged_at", "group_key", "triage", "delivered_to").collect()
+    polled = {r["snapshot_id"]: r["polled_at"].isoformat(timespec="milliseconds") for r in brute.table(sf001, "problem_snapshots")}
+    reported = {(polled[r.snapshot_id], r.group_key) for r in st.read_stream_output(spark, deploy).collect()}
+    assert len(logged) == len(reported) and {(r.logged_at, r.group_key) for r in logged} == reported
     assert all(r.triage and sorted(r.delivered_to) == ["ack", "card"] for r in logged)
 
 

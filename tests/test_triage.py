@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.reply_json import recover_object
 from fleetlens.operators import triage as tr
 from fleetlens.plans import triage
+from fleetlens.plans.defaults import LOADED_AT
 from tests import brute
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -19,11 +20,12 @@ CASES = [
     (f"{{not json}} but {TEXT}, see above", OBJ),
     (f"}} {TEXT}", {"x": "}"}),  # the stray brace leaves the count one short, so the inner object stands alone
     ('{"a": "\\ud83d"}', {"a": "\ud83d"}),  # half of an emoji, cut by the model
-    (json.dumps({"headline": "uses {braces} inside", "confidence": "low"}),
-     {"headline": "uses {braces} inside", "confidence": "low"}),
-    ("Answer: " + json.dumps({"headline": "a } and { in text"}) + " end", {"headline": "a } and { in text"}),
-    ("I could not determine the cause.", None),
-    ('{"headline": "cut off in the mid', None),
+    ('{"load": NaN}', None),
+    ('{"load": -Infinity} {"load": 7}', {"load": 7}),
+    ('{"load": 1e400}', {"load": "1e400"}),  # valid, but beyond the range of floats
+    ('<<{"cmd": "awk \'{print $1}\' /proc/stat", "d": {"e": "}{"}}>>', {"cmd": "awk '{print $1}' /proc/stat", "d": {"e": "}{"}}),
+    ('ntp2 drifts; nothing to add', None),
+    (TEXT[:-9], None),
     ("[1, 2, 3]", None),
     ("{}", {}),
     ('[{"a": 1}]', {"a": 1}),
@@ -83,6 +85,16 @@ def test_triage_defaults_and_fallbacks(spark):
     assert len(rec["f"]._raw) == 2000
 
 
+def test_odd_replies_keep_what_they_say(spark):
+    # Made-up replies: a number that is no JSON, half an emoji, and a number beyond the range of floats.
+    replies = {"nan": '{"headline": "Fan", "confidence": NaN}', "half": '{"headline": "Fan \\ud83d slow", "confidence": "high"}',
+               "whole": '{"headline": "Fan \\ud83d\\ude00", "n": 1e999, "confidence": 1e999}'}
+    answers = spark.createDataFrame([(k, t, False) for k, t in replies.items()], "group_key string, text string, truncated boolean")
+    context = answers.select("group_key", F.lit("Problem").alias("problem"))
+    got = {r.group_key: (r.headline, r.confidence, r._raw) for r in tr.triage_records(answers, context).collect()}
+    assert got == {"nan": ("Problem", "low", replies["nan"]), "half": ("Fan \ufffd slow", "high", None), "whole": ("Fan \U0001f600", "1e999", None)}
+
+
 def test_report_message_layout(spark):
     ctx = _context(spark, [f"h{i}" for i in range(8)])
     rec = spark.createDataFrame([("k1", "Head", "Cause", "Radius", "Act", "medium")],
@@ -177,6 +189,16 @@ def test_audit_records_parse_back(spark, sf001):
         assert r.delivered_to == ["card", "ack"]
 
 
+def test_polls_and_webhooks_share_one_log_schema(spark, sf001):
+    polls, hooks = triage.audit_log(spark, sf001), triage.audit_log(spark, sf001, "webhook")
+    assert polls.schema == hooks.schema and polls.columns == list(tr.AUDIT_COLUMNS)
+    assert {r.request_id for r in polls.collect()} == {None}
+    found = {(r[0], r[4]) for r in brute.event_lookup(sf001) if r[3]}
+    rows = hooks.collect()
+    assert len(rows) == len(found) and {(r.request_id, r.group_key) for r in rows} == found
+    assert all(r.source == "webhook" and r.delivered_to is None and r.logged_at == LOADED_AT for r in rows)
+
+
 def test_idempotency_key_matches(spark):
     inc = spark.createDataFrame([("k1", [3, 2])], "group_key string, event_ids array<long>")
     card = spark.createDataFrame([("k1", "card", "t", "accent", [], [])],
