@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import alerts as al
-from fleetlens.operators import handling
+from fleetlens.operators import handling, relations
 from fleetlens.plans.defaults import FLEET_THRESHOLD, MIN_SEVERITY, NOW
 from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import read_table
@@ -151,3 +151,14 @@ def incident_for_event(spark: SparkSession, root: str) -> DataFrame:
 def alert_handling_report(spark: SparkSession, root: str) -> DataFrame:
     """Which kinds of alert make the most work, and how long they wait."""
     return handling.alert_handling_report(read_table(spark, root, "problem_snapshots"), read_table(spark, root, "alert_triggers"), MIN_SEVERITY)
+
+
+def alert_metric_change(spark: SparkSession, root: str, window: int = 1800) -> DataFrame:
+    """Raw values of the metric behind each alert, shortly before and after it began."""
+    return relations.alert_metric_change(read_table(spark, root, "problem_snapshots"), read_table(spark, root, "alert_triggers"),
+                                         read_table(spark, root, "history_samples"), window, MIN_SEVERITY)
+
+
+def alerts_together(spark: SparkSession, root: str, min_polls: int = 4) -> DataFrame:
+    """Kinds of alert that tend to be active at the same time."""
+    return relations.alerts_together(read_table(spark, root, "problem_snapshots"), MIN_SEVERITY, min_polls)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity as cap
-from fleetlens.operators import utilization
-from fleetlens.plans.defaults import AS_OF, LOADED_AT, TREND_WINDOW_DAYS
+from fleetlens.operators import relations, summaries, utilization
+from fleetlens.plans.defaults import AS_OF, LOADED_AT, MIN_SEVERITY, TREND_WINDOW_DAYS
+from fleetlens.session import new_work_dir
 from fleetlens.sources import ingest
 from fleetlens.sources.tables import read_table
 
@@ -95,3 +96,31 @@ def utilization_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, w
 def capacity_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How far the growth forecast of every past day was off, 1, 7 and 14 days later."""
     return utilization.forecast_backtest(filesystem_daily(spark, root))
+
+
+def sample_percentiles(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Percentiles of raw values per host, fleet and period, from the hourly summaries at ``location``.
+
+    The samples at hand are summarized and added first. Hours whose raw samples
+    are gone keep their summaries. Without a location a new one is made.
+    """
+    location = location or new_work_dir(spark, "sample_summaries")
+    catalog = item_catalog(spark, root)
+    samples = read_table(spark, root, "history_samples").join(catalog.select("itemid"), "itemid", "left_semi")
+    summaries.summarize_hours(samples).write.mode("append").parquet(location)
+    return summaries.sample_percentiles(summaries.complete_summaries(spark.read.parquet(location)), catalog)
+
+
+def capacity_alert_coverage(spark: SparkSession, root: str, day: dt.date = AS_OF - dt.timedelta(days=1)) -> DataFrame:
+    """Nearly full volumes without an alert, and disk alerts that the day's measurements do not confirm."""
+    first = (day - dt.date(1970, 1, 1)).days * 86400
+    trends = read_table(spark, root, "trend_loads").where(F.col("clock").between(first, first + 86399))
+    catalog = item_catalog(spark, root)
+    polls = read_table(spark, root, "problem_snapshots").where(F.col("polled_at").cast("date") == F.lit(day))
+    return relations.capacity_alert_coverage(cap.filesystem_daily_from_trends(trends, catalog), catalog, polls,
+                                             read_table(spark, root, "alert_triggers"), min_severity=MIN_SEVERITY)
+
+
+def metric_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics that stopped or have holes."""
+    return relations.metric_coverage(item_catalog(spark, root), read_table(spark, root, "trend_loads"), read_table(spark, root, "fleet_hosts"))
