@@ -14,6 +14,7 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ FORMS = {
 }
 KINDS = (*FORMS, "key", "signed")
 MIN_VALUE, MIN_ACCESS = 8, 16
+MAX_KEY_BYTES = 1 << 16  # several times the largest private keys in use; what claims to be larger is none
 
 # A DER sequence starts with M in base64 and 30 in hex; the OpenSSH format starts with its own name.
 PEM = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----((?:[^-]|-(?!----))++)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
@@ -123,52 +125,88 @@ def stated_size(data: bytes) -> int:
     return 2 + n + int.from_bytes(data[2:2 + n]) if 0 < n <= 4 else 2 + data[1] if not n else 0
 
 
-def base64_lines(text: str, at: int) -> Iterator[tuple[str, int]]:
-    """Lines of the base64 value that starts at ``at``, each with its end in the text; padding ends the value."""
-    while line := BASE64_LINE.match(text, at):
-        end = line.end()
-        while end < len(text) and text[end] == "=" and end < line.end() + 2:
-            end += 1
-        yield line[0], end
-        gap = LINE_BREAK.match(text, end)
-        if end > line.end() or not gap:
-            return
-        at = gap.end()
+class Base64Lines:
+    """The base64 values of a text that run over several lines. Each line is looked for once, however many values may start in a run of them."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.starts: list[int] = []
+        self.stops: list[int] = []  # without padding
+        self.ends: list[int] = []
+        self.before: list[int] = []  # characters of the lines before each, and at last of all
+
+    def read(self, at: int) -> None:
+        """Read the run that starts at ``at``; padding ends it."""
+        self.starts, self.stops, self.ends, self.before = [], [], [], [0]
+        while line := BASE64_LINE.match(self.text, at):
+            end = line.end()
+            while end < len(self.text) and self.text[end] == "=" and end < line.end() + 2:
+                end += 1
+            self.starts.append(at)
+            self.stops.append(line.end())
+            self.ends.append(end)
+            self.before.append(self.before[-1] + line.end() - at)
+            gap = LINE_BREAK.match(self.text, end)
+            if end > line.end() or not gap:
+                return
+            at = gap.end()
+
+    def place(self, at: int) -> int:
+        """Number of the line that starts at ``at``."""
+        i = bisect_left(self.starts, at)
+        if i == len(self.starts) or self.starts[i] != at:
+            self.read(at)
+            i = 0
+        return i
+
+    def reaching(self, first: int, size: int) -> int:
+        """Number of the line with which the value from line ``first`` on has ``size`` bytes; one past the last if it never has."""
+        return bisect_left(self.before, self.before[first] + -(-4 * size // 3), first + 1) - 1
+
+    def value(self, first: int, last: int) -> str:
+        return "".join(self.text[a:b] for a, b in zip(self.starts[first:last + 1], self.stops[first:last + 1], strict=True))
+
+
+def may_hold_key(head: bytes) -> bool:
+    """Whether a DER sequence may be a private key, as far as its first bytes show: what ``is_private_key`` asks of the first items."""
+    inner = head[2 + (head[1] - 128 if head[1] > 128 else 0):]
+    if len(inner) < 5 or inner[1] >= 128:
+        return True
+    if inner[0] == 0x30:  # encrypted: the scheme begins with its object id
+        return inner[2] == 6
+    if inner[0] != 2 or inner[1] != 1 or inner[3] not in (2, 4, 0x30):
+        return False
+    third = 5 + inner[4]
+    return inner[3] == 4 or inner[4] >= 128 or third >= len(inner) or inner[third] == (4 if inner[3] == 0x30 else 2)
 
 
-def encoded_key_end(text: str, at: int) -> int:
+def encoded_key_end(lines: Base64Lines, at: int) -> int:
     """End of the private key, or of the PEM file with one, whose base64 starts at ``at``; 0 if there is none."""
+    text, first = lines.text, lines.place(at)
+    last = len(lines.starts) - 1
     if text.startswith(ENCODED_PEM, at):
-        lines: list[str] = []
-        ends = []
-        for line, end in base64_lines(text, at):
-            if lines and line.startswith(ENCODED_PEM):  # the next file
-                break
-            lines.append(line)
-            ends.append(end)
-        value = "".join(lines)
+        # The next file ends this one.
+        last = next((i - 1 for i in range(first + 1, last + 1) if text.startswith(ENCODED_PEM, lines.starts[i])), last)
+        value = lines.value(first, last)
         # Words on the lines below may have been taken along; they decode to something after the last block.
         decoded = from_base64(value[:-1] if len(value) % 4 == 1 else value).decode("latin-1")
         size = max((m.end() for m in PEM.finditer(decoded) if is_pem_key(m[1])), default=0)
-        total = 0
-        for line, end in zip(lines, ends, strict=True):
-            total += len(line)
-            if size and 3 * total // 4 >= size:
-                return end
-        return 0
-    value, size, end = "", 0, 0
-    for line, end in base64_lines(text, at):
-        value += line
-        if 3 * len(value) // 4 < size:
-            continue
+        return lines.ends[lines.reaching(first, size)] if size else 0
+    if text[at] == "M":
+        head = lines.value(first, min(first + 2, last))[:120]
+        head = from_base64(head[:len(head) // 4 * 4])
+        size = stated_size(head)
+        end = lines.reaching(first, size)
+        if not 0 < size <= MAX_KEY_BYTES or end > last or not may_hold_key(head):
+            return 0
+        return lines.ends[end] if is_private_key(from_base64(lines.value(first, end))) else 0
+    size, end = 0, first
+    while True:  # an OpenSSH key shows its size piece by piece; one that is cut off is a key as well
+        value = lines.value(first, end)
         size = stated_size(from_base64(value[:len(value) // 4 * 4]))
-        if 3 * len(value) // 4 >= size:
-            break
-        if size > len(text) - at:
-            if not value.startswith("b3Bl"):
-                return 0
-            break
-    return end if is_private_key(from_base64(value)) else 0
+        if 3 * len(value) // 4 >= size or end == last or size > MAX_KEY_BYTES:
+            return lines.ends[end] if is_private_key(from_base64(value)) else 0
+        end = min(lines.reaching(first, size), last)
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -187,7 +225,12 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in FORMS["hex"].finditer(text)]
     keys = [(m.start(), 3, m.end()) for m in PEM.finditer(text) if is_pem_key(m[1])]
     inside = list(keys)
-    found = [(m.start(), encoded_key_end(text, m.start())) for m in BASE64.finditer(text)]
+    lines = Base64Lines(text)
+    found, done = [], 0
+    for m in BASE64.finditer(text):
+        if m.start() >= done:  # within a key there is no other
+            found.append((m.start(), end := encoded_key_end(lines, m.start())))
+            done = max(done, end)
     found += [(m.start(), m.end()) for m in HEX.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     keys += [(start, 3, end) for start, end in found if end and not any(a <= start < b for a, _, b in inside)]
     signed = [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
