@@ -19,11 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import ragged
 from fleetlens.llm.words import SPACE, slices
 from fleetlens.session import new_work_dir, ship_package
 
 MIN_WORDS = 50
+BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
 def line_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,6 +40,22 @@ def line_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[code], words.to_numpy(zero_copy_only=False).astype(np.int64)[code], np.diff(lists.offsets.to_numpy())
 
 
+def window_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Smallest of the values from ``first`` to ``last``, for many such windows.
+
+    Each window is covered by two of the same length, a power of two; lengths are taken in turn.
+    """
+    out, size = np.empty(len(first), values.dtype), last - first + 1
+    step, least = 1, values  # of ``step`` values from each place on
+    while True:
+        own = np.flatnonzero((size >= step) & (size < 2 * step))
+        out[own] = np.minimum(least[first[own]], least[last[own] - step + 1])
+        if 2 * step > size.max():
+            return out
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+
+
 def passages(hashes: np.ndarray, words: np.ndarray, count: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
     """First line, last line, content hash and fingerprint of every passage; lines are numbered through all texts.
 
@@ -58,16 +74,11 @@ def passages(hashes: np.ndarray, words: np.ndarray, count: np.ndarray, min_words
     first, last = np.divmod(np.unique(first[own] * len(line) + last[own]), max(len(line), 1))
     if not len(first):
         return first, first, hashes[:0], hashes[:0]
-    # Sums of line hashes, each turned by its place, name the contents.
-    factor = np.uint64(0x9E3779B97F4A7C15)
-    size = last - first + 1
-    flat = ragged(first, size)
-    place = flat - np.repeat(first, size)
-    starts = np.cumsum(size) - size
-    mixed = (hashes[flat] ^ (place.astype(np.uint64) * factor)) * np.uint64(0xD6E8FEB86659FD93)
-    mixed ^= mixed >> np.uint64(32)
-    content = np.add.reduceat(mixed * factor, starts)
-    return line[first], line[last], content, np.minimum.reduceat(hashes[flat], starts)
+    # A polynomial over the line hashes names each content; running sums give it without copying any lines.
+    power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(line), f % 2**64, np.uint64)], dtype=np.uint64) for f in (BASE, pow(BASE, -1, 2**64)))
+    running = np.r_[np.uint64(0), np.cumsum(hashes * power[:-1], dtype=np.uint64)]
+    content = (running[last + 1] - running[first]) * inverse[first]
+    return line[first], line[last], content, window_minima(hashes, first, last)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,7 +128,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str
     stays null. Columns of these two names are replaced; all others are kept.
     """
     runs = repeated_passages(docs, min_words, key, text).select(F.col(key).alias("_key"), F.col("_text").alias("_hash"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    own = lambda c: F.col("_doc")[c]  # no helper column can meet one of the documents' own
+    joined = docs.select(F.struct("*").alias("_doc")).join(runs, own(key).eqNullSafe(F.col("_key")) & (F.xxhash64(own(text)) == F.col("_hash")), "left")
     # Matches overlap, so a line's place among the merged ranges follows from one sweep over them.
     merged = F.aggregate(
         "_runs", F.array().cast("array<struct<first:bigint,last:bigint>>"),
@@ -126,7 +138,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str
                                         F.array(F.struct(F.element_at(done, -1)["first"].alias("first"),
                                                          F.greatest(F.element_at(done, -1)["last"], r["last"]).alias("last")))))
         .otherwise(F.concat(done, F.array(r))))
-    lines = F.split(text, "\n", -1)
+    lines = F.split(own(text), "\n", -1)
     ranges = F.col("_merged")
     n = F.size(ranges)
     # What is kept lies before the first range, between two, and after the last.
@@ -139,6 +151,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str
     removed = F.aggregate("_merged", F.lit(0).cast("long"), lambda s, r: s + r["last"] - r["first"] + 1)
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     return (joined.withColumn("_merged", F.when(hit, merged)).withColumn("_lines", F.when(hit, lines))
-            .select(*(F.when(hit, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in names),
-                    F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("long").alias("n_lines"),
+            .select(*(F.when(hit, F.array_join(kept, "\n")).otherwise(own(c)).alias(c) if c == text else own(c).alias(c) for c in names),
+                    F.coalesce(F.length(own(text)) - F.length(F.replace(own(text), F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("long").alias("n_lines"),
                     F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed")))

@@ -1,16 +1,15 @@
 """Quality rules for documents: counts of repetition and symbols, and distance from ordinary language.
 
 Reference histograms of character classes and of common words are gathered per
-language over all documents. A document is compared with its own language and
-with all large ones, and judged by the nearest, using the Jensen-Shannon
-distance. So a wrong or missing label does no harm to a text in a large language.
+language over all documents. A document is compared with every language that has
+enough of them, and judged by the nearest, using the Jensen-Shannon distance. So
+its label does not matter for its own verdict.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from fleetlens.llm.words import NOT_SPACE, slices, split_parts, sums
 from fleetlens.session import new_work_dir, ship_package
 
 CLASSES = ("lower", "upper", "digit", "space", "mark", "symbol", "other")
+DOCUMENTS = "documents"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 
@@ -37,7 +37,7 @@ class QualityLimits:
     judged_chars: int = 200  # shorter texts are not compared by character classes
     judged_words: int = 100  # nor those with fewer words by common words
     common_words: int = 64
-    max_languages: int = 256  # the largest ones, with which all documents are compared beside their own
+    min_documents: int = 10  # a language with fewer is no reference, as these would be compared with themselves
 
 
 def byte_classes() -> np.ndarray:
@@ -112,14 +112,19 @@ Reference = tuple[np.ndarray, dict[str, int]]  # characters of each class, and h
 
 
 def language_of(lang: str) -> Column:
-    return F.coalesce(F.col(lang).cast("string"), F.lit(""))
+    """The two or three letters of a language code, without script or region; empty for all other labels.
+
+    So there are no more than 18,253 languages, whatever the labels.
+    """
+    return F.coalesce(F.lower(F.regexp_extract(F.col(lang).cast("string"), "^([A-Za-z]{2,3})(?:[-_].*)?$", 1)), F.lit(""))
 
 
 def language_references(docs: DataFrame, limits: QualityLimits, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang``, ``word`` and ``n``: how often each language has each of its common words, and characters of each class.
 
     Every document counts. Tasks add up their own texts first. A name that
-    starts with a space is no word: it stands for a character class.
+    starts with a space is no word: it stands for a character class, or for the
+    language's documents with words.
     """
     ship_package(docs.sparkSession)
 
@@ -134,8 +139,9 @@ def language_references(docs: DataFrame, limits: QualityLimits, text: str = "tex
             names = tongue.dictionary
             yield pa.record_batch([names.take(pa.array(key // max(len(words), 1))), words.take(pa.array(key % max(len(words), 1))).cast(pa.string()),
                                    pa.array(seen, pa.int64())], names=["lang", "word", "n"])
-            by = [(i, k) for i in range(len(names)) for k in range(len(CLASSES))]
-            yield pa.record_batch([names.take(pa.array([i for i, _ in by], pa.int64())), pa.array([f" {CLASSES[k]}" for _, k in by], pa.string()),
+            classes = np.c_[classes, n > 0]
+            by = [(i, k) for i in range(len(names)) for k in range(len(CLASSES) + 1)]
+            yield pa.record_batch([names.take(pa.array([i for i, _ in by], pa.int64())), pa.array([f" {(*CLASSES, DOCUMENTS)[k]}" for _, k in by], pa.string()),
                                    pa.array([int(classes[own == i, k].sum()) for i, k in by], pa.int64())], names=["lang", "word", "n"])
 
     counted = (docs.select(language_of(lang).alias("lang"), F.col(text).cast("string"))
@@ -154,67 +160,47 @@ def as_reference(counts: dict[str, int]) -> Reference:
             {word: n for word, n in sorted(counts.items()) if not word.startswith(" ")})
 
 
-def compare(docs: DataFrame, columns: list[Column], judge: Callable[[list[Reference], Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-            schema: object, limits: QualityLimits, text: str, lang: str) -> DataFrame:
-    """The ``columns`` of ``docs`` through ``judge``, which is given the references of the large languages.
-
-    Documents in other languages come with two more columns: the language and its own reference.
-    """
+def references(docs: DataFrame, limits: QualityLimits, text: str, lang: str) -> list[Reference]:
+    """The references of all languages with enough documents: some 70 numbers for each language code."""
     counts = language_references(docs, limits, text, lang)
-    # A language without words has no reference.
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"), F.min(F.col("word").startswith(" ")).alias("empty")).where("not empty")
-    names = [r.lang for r in sizes.orderBy(F.desc("size"), "lang").limit(limits.max_languages + 1).collect()]
-    large = names[:limits.max_languages]
-    rows: dict[str, dict[str, int]] = {name: {} for name in large}
-    for r in counts.where(F.col("lang").isin(large)).collect():
-        rows[r.lang][r.word] = r.n
-    run = partial(judge, [as_reference(own) for own in rows.values()])
-    if len(names) == len(large):
-        return docs.select(*columns).mapInArrow(run, schema)
-    is_large = language_of(lang).isin(large)
-    own = (counts.where(~F.col("lang").isin(large)).join(sizes.select("lang"), "lang", "left_semi")
-           .groupBy(F.col("lang").alias("_lang")).agg(F.collect_list(F.struct("word", "n")).alias("_own")))
-    small = docs.select(*columns, language_of(lang).alias("_tongue")).where(~F.col("_tongue").isin(large))
-    small = small.join(own, F.col("_tongue") == F.col("_lang"), "left").drop("_tongue")
-    return docs.where(is_large).select(*columns).mapInArrow(run, schema).unionByName(small.mapInArrow(run, schema))
+    enough = counts.where((F.col("word") == f" {DOCUMENTS}") & (F.col("n") >= limits.min_documents)).select("lang")
+    rows: dict[str, dict[str, int]] = {}
+    for r in counts.join(enough, "lang", "left_semi").collect():
+        rows.setdefault(r.lang, {})[r.word] = r.n
+    return [as_reference(own) for _, own in sorted(rows.items())]
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def nearest(codes: np.ndarray, words: pa.Array, n: np.ndarray, classes: np.ndarray, references: list[Reference]) -> np.ndarray:
+def nearest(codes: np.ndarray, words: pa.Array, n: np.ndarray, classes: np.ndarray, known: list[Reference]) -> np.ndarray:
     """Smallest distance of each text from the references, by character classes and by common words."""
     by_class, by_word = np.ones((2, len(n)))
-    for reference, common in references:
+    union = sorted({word for _, common in known for word in common})
+    at = {word: i for i, word in enumerate(union)}
+    # How often each text has each word that is common in some language.
+    place = pc.index_in(words, pa.array(union, words.type)).fill_null(-1).to_numpy(zero_copy_only=False)[codes]
+    hit = place >= 0
+    pairs, seen = np.unique(np.repeat(np.arange(len(n)), n)[hit] * max(len(union), 1) + place[hit], return_counts=True)
+    text, word = np.divmod(pairs, max(len(union), 1))
+    for reference, common in known:
         by_class = np.minimum(by_class, distance(classes, reference / reference.sum()))
         # Among the common words only: how common they are together differs between kinds of text.
         weight = np.array(list(common.values()), float)
-        place = pc.index_in(words, pa.array(list(common), words.type)).fill_null(-1).to_numpy(zero_copy_only=False)[codes]
-        hit = place >= 0
-        grid = np.repeat(np.arange(len(n)), n)[hit] * len(common) + place[hit]
-        own = np.bincount(grid, minlength=len(n) * len(common)).reshape(len(n), len(common))
-        by_word = np.minimum(by_word, distance(own, weight / weight.sum()))
+        column = np.full(len(union), -1)
+        column[[at[w] for w in common]] = np.arange(len(common))
+        own = column[word] >= 0
+        counts = np.bincount(text[own] * len(common) + column[word[own]], seen[own], len(n) * len(common)).reshape(len(n), len(common))
+        by_word = np.minimum(by_word, distance(counts, weight / weight.sum()))
     return np.stack([by_class, by_word])
 
 
-def verdicts(texts: pa.Array, references: list[Reference], limits: QualityLimits, langs: pa.Array | None = None,
-             own: pa.Array | None = None) -> dict[str, np.ndarray]:
-    """Counts, distances from the nearest language and verdicts of many texts.
-
-    Texts in a small language come with its name and reference.
-    """
+def verdicts(texts: pa.Array, known: list[Reference], limits: QualityLimits) -> dict[str, np.ndarray]:
+    """Counts, distances from the nearest language and verdicts of many texts."""
     codes, words, n = split_parts(texts)
     classes = class_counts(texts)
     repeat = repeated_words(codes, n)
-    found = nearest(codes, words, n, classes, references) if references else np.zeros((2, len(texts)))
-    if langs is not None:
-        code = langs.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
-        order = np.argsort(code, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(code[order])) + 1):
-            if len(rows) and code[rows[0]] >= 0:
-                reference = as_reference({x["word"]: x["n"] for x in own[int(rows[0])].as_py()})
-                found[:, rows] = np.minimum(found[:, rows], nearest(*split_parts(texts.take(pa.array(rows))), classes[rows], [reference]))
-    by_class, by_word = found
+    by_class, by_word = nearest(codes, words, n, classes, known) if known else np.zeros((2, len(texts)))
     failed = (n < limits.min_words) | (100 * repeat > limits.max_repeat_percent * n)
     strange = ((classes.sum(axis=1) >= limits.judged_chars) & (by_class > limits.max_class_distance)
                | (n >= limits.judged_words) & (by_word > limits.max_word_distance))
@@ -229,30 +215,32 @@ def quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits(), key:
 
     ``base_failed`` is set for texts with too few words or too many words in
     runs that repeat. A null text has no words and fails; a null key stays
-    null; equal rows are judged alike. A table without words gives no reference,
-    and then the counts alone decide. Other columns of ``docs`` are not read.
+    null; equal rows are judged alike. Where no language has enough documents,
+    the counts alone decide; otherwise a text in a language with too few is
+    judged by the others. Documents without a language code count as one
+    language. Other columns of ``docs`` are not read.
     """
+    known = references(docs, limits, text, lang)
 
-    def judge(references: list[Reference], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = verdicts(batch.column(1), references, limits, *batch.columns[2:])
+            found = verdicts(batch.column(1), known, limits)
             columns = [pa.array(v, pa.int64()) if k in COUNTS else pa.array(v) for k, v in found.items()]
             yield pa.record_batch([batch.column(0), *columns], names=[key, *found])
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"{key} {kind}, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, kept boolean, class_distance double, word_distance double"
-    return compare(docs, [F.col(key), F.col(text).cast("string")], judge, schema, limits, text, lang)
+    return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(judge, schema)
 
 
 def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits(), text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs``, as they are, whose text ``quality_rules`` keeps."""
-    at, width = docs.columns.index(text), len(docs.columns)
+    at, known = docs.columns.index(text), references(docs, limits, text, lang)
 
-    def keep(references: list[Reference], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = batch.select([at, *range(width, batch.num_columns)])
-            kept = [verdicts(s.column(0), references, limits, *s.columns[1:])["kept"] for s in slices(iter([part]), 0)]
+            kept = [verdicts(s.column(0), known, limits)["kept"] for s in slices(iter([batch.select([at])]), 0)]
             if kept:
-                yield batch.select(range(width)).filter(pa.array(np.concatenate(kept)))
+                yield batch.filter(pa.array(np.concatenate(kept)))
 
-    return compare(docs, [F.col(c) for c in docs.columns], keep, docs.schema, limits, text, lang)
+    return docs.mapInArrow(keep, docs.schema)

@@ -179,3 +179,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     named = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("print", "component_id")
     return stored.join(named, "print").select(
         F.col("doc_id").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates: the one with the smallest ``key``, nulls last.
+
+    Rows may repeat a key or have none, so each gets an id of its own, which is
+    stored because it could differ if it were computed again.
+    """
+    path = new_work_dir(docs.sparkSession, "numbered")
+    own = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("n"))
+    docs.select(F.struct("*").alias("doc"), own.alias("row")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    first = near_duplicates(rows.select("row", F.col("doc")[text].alias("text")), key="row").where("row <=> component_id").select(F.col("row.n").alias("first"))
+    return rows.join(first, F.col("row.n") == F.col("first"), "left_semi").select("doc.*")

@@ -1,7 +1,9 @@
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fleetlens.llm import line_dedup, quality
@@ -60,17 +62,55 @@ def test_quality_rejects_texts_without_common_words(spark):
 def test_quality_compares_every_language_with_itself(spark):
     rnd = random.Random(7)
     rows = []
+    codes = [a + b for a in "abcdefghijklmnop" for b in "abcdefghijklmnopqrstuvwxyz"]
     for lang in range(270):  # made-up languages that share no word; the later ones are smaller
         words = [f"{''.join(rnd.choice('abcdefghij') for _ in range(6))}{chr(0x4E00 + lang)}" for _ in range(30)]
-        rows += [(f"l{lang}", " ".join(rnd.choice(words) for _ in range(400 - lang))) for _ in range(2)]
+        rows += [(codes[lang], " ".join(rnd.choice(words) for _ in range(400 - lang))) for _ in range(2)]
+    limits = quality.QualityLimits(min_documents=2)
     docs = spark.createDataFrame([(i, t, lang, "x", 1) for i, (lang, t) in enumerate([*rows, ("none", None)])], SCHEMA)
-    got = {r.doc_id: r for r in quality.quality_rules(docs).collect()}
+    got = {r.doc_id: r for r in quality.quality_rules(docs, limits).collect()}
     assert len(got) == len(rows) + 1 and [i for i, r in got.items() if not r.kept] == [len(rows)]
     assert max(got[i].word_distance for i in range(len(rows))) < 0.5
-    kept = quality.keep_good_documents(docs)
+    kept = quality.keep_good_documents(docs, limits)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(rows)))
 
 
+@pytest.mark.parametrize("label", ["en", "qq", "none", None, "en-US"])
+def test_quality_rejects_gibberish_under_any_label(spark, label):
+    rnd = random.Random(9)
+    common = "the of and to in is it on as with".split()
+    word = lambda letters: "".join(rnd.choice(letters) for _ in range(7))
+    good = [" ".join(rnd.choice(common) if rnd.random() < 0.5 else word("abcdefghij") for _ in range(300)) for _ in range(60)]
+    # Made-up gibberish, and a good text with the wrong label.
+    strange = [" ".join(word("klmnopqrst") for _ in range(300)) for _ in range(2)]
+    rows = [(i, t, "en") for i, t in enumerate(good)] + [(100, good[0] + " more", label), (200, strange[0], label), (201, strange[1], label)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA.replace("n_words", "_lang").replace("runs", "_own"))
+    assert {r.doc_id for r in quality.keep_good_documents(docs).collect()} == {*range(60), 100}
+
+
+def plain_distance(own, reference):
+    """Jensen-Shannon distance from its definition."""
+    p, q = ({k: v / sum(c.values()) for k, v in c.items()} for c in (own, reference))
+    middle = {k: (p.get(k, 0) + q.get(k, 0)) / 2 for k in {*p, *q}}
+    return math.sqrt(sum(v * math.log2(v / middle[k]) for side in (p, q) for k, v in side.items() if v) / 2)
+
+
+def test_quality_distances_match_a_plain_computation(spark):
+    rnd = random.Random(12)
+    texts = {lang: [" ".join(rnd.choice(words) for _ in range(rnd.randint(5, 60))) for _ in range(12)]
+             for lang, words in {"en": "a bb the of x1".split(), "de": "das der a UND é!".split()}.items()}
+    rows = [(lang, t) for lang, own in texts.items() for t in own]
+    docs = spark.createDataFrame([(i, t, lang, "x", 1) for i, (lang, t) in enumerate(rows)], SCHEMA)
+    got = {r.doc_id: r for r in quality.quality_rules(docs).collect()}
+    kind = lambda c: "lower" if "a" <= c <= "z" else "upper" if "A" <= c <= "Z" else "digit" if c.isdigit() else "space" if c == " " else "mark" if c == "!" else "other"
+    references = [(Counter(map(kind, "".join(own))), Counter(" ".join(own).split())) for own in texts.values()]
+    for i, (_, text) in enumerate(rows):
+        words = Counter(text.split())
+        assert got[i].class_distance == pytest.approx(min(plain_distance(Counter(map(kind, text)), c) for c, _ in references), abs=1e-7)
+        near = [plain_distance(own, w) if (own := {k: v for k, v in words.items() if k in w}) else 1 for _, w in references]
+        assert got[i].word_distance == pytest.approx(min(near), abs=1e-7)
+
+
 def plain_line_dedup(rows, min_words):
     """Every run of lines with enough words against all earlier ones, in plain loops."""
     seen, out = set(), {}
@@ -103,3 +143,19 @@ def test_line_dedup_matches_plain_loops(spark):
         assert (got[key].text, got[key].n_removed) == (text, removed), key
         assert got[key].n_words == "x"
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    block = "\n".join(f"line {i} of it" for i in range(8))
+    names = ["doc_id", "text", "_key", "_runs", "_lines", "_merged", "_hash", "_doc", "key", "first"]
+    docs = spark.createDataFrame([(i, f"{i}\n{block}", *range(8)) for i in range(3)], names)
+    got = sorted(tuple(r) for r in line_dedup.remove_repeated_lines(docs, min_words=12).collect())
+    assert got == [(i, f"{i}\n{block}" if i == 0 else str(i), *range(8), 9, 8 * (i > 0)) for i in range(3)]
+
+
+def test_window_minima():
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 1000, 300).astype(np.uint64)
+    first = rng.integers(0, 300, 2000)
+    last = np.minimum(first + rng.integers(0, 300, 2000), 299)
+    assert line_dedup.window_minima(values, first, last).tolist() == [values[a:b + 1].min() for a, b in zip(first, last)]
