@@ -31,17 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates: the one with the smallest ``doc_id``, nulls last.
-
-    Rows may repeat a ``doc_id`` or have none, so each gets an id of its own,
-    which is stored because it could differ if it were computed again.
-    """
-    path = new_work_dir(spark, "numbered")
-    own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.monotonically_increasing_id().alias("n"))
-    docs.withColumn("_row", own).write.parquet(path)
-    rows = spark.read.parquet(path)
-    first = simhash.near_duplicates(rows, key="_row").where("_row <=> component_id").select(F.col("_row.n").alias("_first"))
-    return rows.join(first, F.col("_row.n") == F.col("_first"), "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates."""
+    return simhash.keep_one_of_each(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
