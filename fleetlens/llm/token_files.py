@@ -30,6 +30,9 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int, key: s
     Rows are sorted by key within and across files; null keys come first, and
     rows of one key lie side by side in no promised order. A null or empty
     text has the end id alone. An empty table gives a folder with no rows.
+
+    There are twice as many files as ``docs`` has partitions, so their size does
+    not grow with the table. Where each file's ids begin among all of them is stored beside the files.
     """
     schema = T.StructType([docs.schema[key], T.StructField("file_start", T.LongType(), False),
                            T.StructField("ids", T.ArrayType(T.IntegerType(), False), False)])
@@ -42,25 +45,34 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int, key: s
             at += len(ids)
             yield pa.record_batch([keys, pa.array(starts), id_lists(ids, counts)], names=schema.names)
 
-    ordered = docs.select(key, text).repartitionByRange(F.col(key).asc_nulls_first()).sortWithinPartitions(F.col(key).asc_nulls_first())
+    rows = docs.select(key, text)
+    ordered = rows.repartitionByRange(2 * max(rows.rdd.getNumPartitions(), 1), F.col(key).asc_nulls_first()).sortWithinPartitions(F.col(key).asc_nulls_first())
     (map_encoded(ordered, spec, use, schema, key, text).write
      .option("orc.bloom.filter.columns", key).option("orc.bloom.filter.fpp", "0.01")
      .option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_STRIDE)
      .orc(path))
+    store_file_starts(docs.sparkSession, path)
+
+
+def store_file_starts(spark: SparkSession, path: str) -> None:
+    """Write how many ids come before those of each file into the folder ``_starts`` beside them."""
+    rows = spark.read.orc(path).withColumn("file", F.col("_metadata.file_name"))
+    files = rows.groupBy("file").agg(F.min(rows.columns[0]).alias("first"), F.max(F.struct("file_start", F.size("ids").alias("n"))).alias("last"))
+    before = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
+    (files.select("file", F.coalesce(F.sum(F.col("last.file_start") + F.col("last.n")).over(before), F.lit(0)).alias("file_offset"))
+     .write.parquet(f"{path}/_starts"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder written by ``write_token_files``: key, ``start`` (ids of all documents before it) and ``ids``.
 
     Stripes are read in parallel. A filter on the key reaches the row indexes
-    and Bloom filters of the files.
+    and Bloom filters of the files, and nothing else of them is read.
     """
-    rows = spark.read.orc(path).withColumn("_file", F.col("_metadata.file_path"))
-    key = rows.columns[0]
-    files = rows.groupBy("_file").agg(F.min(key).alias("_first"), F.max(F.struct("file_start", F.size("ids").alias("n"))).alias("_last"))
-    before = Window.orderBy(F.col("_first").asc_nulls_first(), "_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("_file", F.coalesce(F.sum(F.col("_last.file_start") + F.col("_last.n")).over(before), F.lit(0)).alias("_offset"))
-    return rows.join(offsets, "_file").select(key, (F.col("_offset") + F.col("file_start")).alias("start"), "ids")
+    rows = spark.read.orc(path)
+    starts = spark.read.parquet(f"{path}/_starts")
+    return (rows.withColumn("_file", F.col("_metadata.file_name")).join(starts, F.col("_file") == F.col("file"))
+            .select(rows.columns[0], (F.col("file_offset") + F.col("file_start")).alias("start"), "ids"))
 
 
 def token_file_digests(stored: DataFrame) -> DataFrame:

@@ -106,5 +106,9 @@ def test_token_files_round_trip(spark, tmp_path):
         assert r.start == at and r.ids == library.encode(text or "", add_special_tokens=False).ids + [2]
         at += len(r.ids)
         assert sums[r.start].ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) and sums[r.start].n_tokens == len(r.ids)
+    one = stored.where("doc_id = 7")
+    assert [(r.doc_id, r.start) for r in one.collect()] == [(r.doc_id, r.start) for r in rows if r.doc_id == 7]
+    plan = stored.where("doc_id = 8")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan orc") == 1 and "EqualTo(doc_id,8)" in plan  # the files are read once, and only where the document may be
     token_files.write_token_files(docs.limit(0), spec, str(tmp_path / "b"), end_id=2)
     assert token_files.read_token_files(spark, str(tmp_path / "b")).count() == 0
