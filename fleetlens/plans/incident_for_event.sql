@@ -3,8 +3,14 @@
 -- Reference SQL for DuckDB over the exported tables, used to test the Spark job.
 -- The grouping key masks '_' plus 5-10 hex digits before a word boundary, then dotted
 -- versions; RE2 has no lookahead, so the boundary character is captured and put back.
-WITH polls AS (
-    SELECT DISTINCT snapshot_id, polled_at FROM problem_snapshots
+-- Ids missing between two polls are polls without problems, 15 minutes apart.
+WITH listed AS (
+    SELECT snapshot_id, max(polled_at) AS polled_at, lead(snapshot_id) OVER (ORDER BY snapshot_id) AS next_id
+    FROM problem_snapshots GROUP BY snapshot_id
+),
+polls AS (
+    SELECT snapshot_id + u.k AS snapshot_id, polled_at + u.k * INTERVAL 15 MINUTE AS polled_at
+    FROM listed, unnest(range(coalesce(next_id - snapshot_id, 1))) AS u(k)
 ),
 req AS (
     SELECT r.request_id, r.eventid,

@@ -183,6 +183,10 @@ def event_lookup(root: str, threshold=3):
     polls = {}
     for r in rows:
         polls[r["snapshot_id"]] = max(polls.get(r["snapshot_id"], r["polled_at"]), r["polled_at"])
+    known = sorted(polls)
+    for a, b in zip(known, known[1:]):
+        for sid in range(a + 1, b):  # a poll without problems
+            polls[sid] = polls[sid - 1] + dt.timedelta(minutes=15)
     cache = {}
     out = []
     for req in table(root, "webhook_requests"):

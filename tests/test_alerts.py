@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,22 @@ def test_incident_for_event(spark, request, folder):
     assert_same_rows(rows_of_spark(alerts.incident_for_event(spark, root)), brute.event_lookup(root))
 
 
+def test_requests_after_a_poll_without_problems(spark):
+    from fleetlens.operators.asof import latest_poll_at, polls_between
+
+    start = dt.datetime(2026, 3, 1)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    # Made-up polls: 12 and 13 listed nothing, and the next one after 15 comes days later.
+    polls = spark.createDataFrame([(10, at(0)), (11, at(15)), (14, at(60)), (15, at(75)), (17, at(9000))], "snapshot_id long, polled_at timestamp_ntz")
+    want = {-1: None, 0: 10, 14: 10, 15: 11, 29: 11, 30: 12, 44: 12, 45: 13, 59: 13, 60: 14, 80: 15, 90: 16, 8999: 16, 9000: 17, 9999: 17}
+    events = spark.createDataFrame([(m, at(m)) for m in want], "m int, received_at timestamp_ntz")
+    assert {r.m: r.snapshot_id for r in latest_poll_at(events, polls, "received_at").collect()} == want
+    few = events.where("m between 30 and 80")
+    near = polls_between(polls, at(30), at(80))
+    assert {r.snapshot_id for r in near.collect()} == {11, 14, 15, 17}
+    assert {r.m: r.snapshot_id for r in latest_poll_at(few, near, "received_at").collect()} == {m: s for m, s in want.items() if 30 <= m <= 80}
+
+
 # Correlation scenarios on small hand-made problem lists (names made up for the test).
 
 SCHEMA = "eventid long, name string, clock long, severity int, host string, hostid long"
