@@ -31,7 +31,7 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int, key: s
     rows of one key lie side by side in no promised order. A null or empty
     text has the end id alone. An empty table gives a folder with no rows.
 
-    There are twice as many files as ``docs`` has partitions, so their size does
+    There are as many files as ``docs`` has partitions, so their size does
     not grow with the table. Where each file's ids begin among all of them is stored beside the files.
     """
     schema = T.StructType([docs.schema[key], T.StructField("file_start", T.LongType(), False),
@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int, key: s
             yield pa.record_batch([keys, pa.array(starts), id_lists(ids, counts)], names=schema.names)
 
     rows = docs.select(key, text)
-    ordered = rows.repartitionByRange(2 * max(rows.rdd.getNumPartitions(), 1), F.col(key).asc_nulls_first()).sortWithinPartitions(F.col(key).asc_nulls_first())
+    ordered = rows.repartitionByRange(max(rows.rdd.getNumPartitions(), 1), F.col(key).asc_nulls_first()).sortWithinPartitions(F.col(key).asc_nulls_first())
     (map_encoded(ordered, spec, use, schema, key, text).write
      .option("orc.bloom.filter.columns", key).option("orc.bloom.filter.fpp", "0.01")
      .option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_STRIDE)
