@@ -3,9 +3,13 @@
 A passage starts at a line and runs down until it has enough words, or ends at
 one and runs up. Of the lines in each passage the one with the smallest hash is
 its fingerprint, so equal passages always have equal fingerprints and neighbours
-mostly share theirs. Only fingerprints that occur in several places are followed
-up: their passages are joined on their whole content, and overlapping matches
-merge into runs that reach as far in both directions as the texts agree.
+mostly share theirs. Places that have their fingerprint in common are joined.
+From each one the match is extended up and down, through all passages around it
+that an earlier place has too.
+
+A common line can be the fingerprint of very many places. They are not compared
+in pairs: the passages around each are looked up by a hash of their whole
+content, whose earliest place is known.
 """
 
 from __future__ import annotations
@@ -57,9 +61,10 @@ def window_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
 
 
 def passages(hashes: np.ndarray, words: np.ndarray, count: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """First line, last line, content hash and fingerprint of every passage; lines are numbered through all texts.
+    """First line, last line, content hash and place of the fingerprint of every passage; lines are numbered through all texts.
 
-    Lines without words start no passage and are no part of its content.
+    Lines without words start no passage and are no part of its content. If the
+    smallest hash occurs again in a passage, its last line counts.
     """
     text = np.repeat(np.arange(len(count)), count)[words > 0]
     line = np.flatnonzero(words > 0)
@@ -73,12 +78,24 @@ def passages(hashes: np.ndarray, words: np.ndarray, count: np.ndarray, min_words
     own = text[first] == text[last]
     first, last = np.divmod(np.unique(first[own] * len(line) + last[own]), max(len(line), 1))
     if not len(first):
-        return first, first, hashes[:0], hashes[:0]
+        return first, first, hashes[:0], first
     # A polynomial over the line hashes names each content; running sums give it without copying any lines.
     power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(line), f % 2**64, np.uint64)], dtype=np.uint64) for f in (BASE, pow(BASE, -1, 2**64)))
     running = np.r_[np.uint64(0), np.cumsum(hashes * power[:-1], dtype=np.uint64)]
     content = (running[last + 1] - running[first]) * inverse[first]
-    return line[first], line[last], content, window_minima(hashes, first, last)
+    order = np.lexsort((-each, hashes))
+    return line[first], line[last], content, line[order[window_minima(np.argsort(order), first, last)]]
+
+
+def fingerprints(hashes: np.ndarray, words: np.ndarray, count: np.ndarray, min_words: int) -> tuple[np.ndarray, pa.ListArray]:
+    """The lines that are fingerprints, each once, and their passages: lines above, lines below and content hash."""
+    first, last, content, at = passages(hashes, words, count, min_words)
+    order = np.argsort(at, kind="stable")
+    first, last, content, at = first[order], last[order], content[order], at[order]
+    begins = np.flatnonzero(np.diff(at, prepend=-1))
+    around = pa.StructArray.from_arrays([*(pa.array(x.astype(np.int32)) for x in (at - first, last - at)), pa.array(content.view(np.int64))],
+                                        names=["above", "below", "content"])
+    return at[begins], pa.ListArray.from_arrays(pa.array(np.r_[begins, len(at)].astype(np.int32)), around)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,27 +114,28 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2):
             hashes, words, count = line_table(batch.column(2))
-            first, last, content, mark = passages(hashes, words, count, min_words)
+            at, around = fingerprints(hashes, words, count, min_words)
             starts = np.cumsum(count) - count
-            doc = np.searchsorted(starts, first, "right") - 1
+            doc = np.searchsorted(starts, at, "right") - 1
             own = batch.select([0, 1]).take(pa.array(doc))
-            columns = [first - starts[doc], last - starts[doc], content.view(np.int64), mark.view(np.int64)]
-            yield pa.record_batch([*own.columns, *map(pa.array, columns)], names=["key", "_text", "first", "last", "content", "mark"])
+            yield pa.record_batch([*own.columns, pa.array(at - starts[doc]), pa.array(hashes[at].view(np.int64)), around],
+                                  names=["key", "_text", "at", "mark", "around"])
 
     found = (docs.select(F.col(key), F.xxhash64(text).alias("_text"), F.col(text).cast("string"))
-             .mapInArrow(run, f"key {kind}, _text long, first long, last long, content long, mark long"))
-    path = new_work_dir(spark, "passages")
+             .mapInArrow(run, f"key {kind}, _text long, at long, mark long, around array<struct<above:int,below:int,content:bigint>>"))
+    path = new_work_dir(spark, "fingerprints")
     found.write.parquet(path)
     found = spark.read.parquet(path)
-    # Most passages end here: their fingerprint occurs at one place only.
-    place = F.struct("key", "_text", "first")
-    marks = (found.groupBy("mark").agg(F.count("*").alias("n"))
-             .where("n > 1").select("mark"))
-    near = found.join(marks, "mark", "left_semi")
-    earliest = near.groupBy("content").agg(F.min(place).alias("_earliest"), F.count("*").alias("_n")).where("_n > 1")
-    later = near.join(earliest, "content").where(place != F.col("_earliest"))
-    return (later.groupBy("key", "_text").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs"))
-            .withColumnRenamed("key", key))
+    # Most texts end here: their fingerprints occur at one place only.
+    shared = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    joined = found.join(shared, "mark", "left_semi").select("key", "_text", "at", F.inline("around"))
+    start = F.struct("key", "_text", (F.col("at") - F.col("above")).alias("first"))
+    earliest = joined.groupBy("content").agg(F.min(start).alias("_earliest"), F.count("*").alias("_n")).where("_n > 1")
+    later = joined.join(earliest, "content").where(start != F.col("_earliest"))
+    # All passages around a place contain it, so what they cover is one run.
+    extended = later.groupBy("key", "_text", "at").agg(F.max("above").alias("above"), F.max("below").alias("below"))
+    ends = F.struct((F.col("at") - F.col("above")).alias("first"), (F.col("at") + F.col("below")).alias("last"))
+    return extended.groupBy("key", "_text").agg(F.array_sort(F.collect_list(ends)).alias("runs")).withColumnRenamed("key", key)
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:

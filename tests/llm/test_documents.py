@@ -159,3 +159,22 @@ def test_window_minima():
     first = rng.integers(0, 300, 2000)
     last = np.minimum(first + rng.integers(0, 300, 2000), 299)
     assert line_dedup.window_minima(values, first, last).tolist() == [values[a:b + 1].min() for a, b in zip(first, last)]
+
+
+def test_fingerprints_are_the_smallest_lines_of_all_passages():
+    rnd = random.Random(11)
+    count = np.array([40, 0, 1, 60])
+    hashes = np.array([rnd.randint(0, 30) for _ in range(101)], np.uint64)  # many lines repeat
+    words = np.array([rnd.randint(0, 4) for _ in range(101)])
+    at, around = line_dedup.fingerprints(hashes, words, count, 9)
+    got = {(int(p), int(p) - w["above"], int(p) + w["below"]) for p, own in zip(at, around.to_pylist(), strict=True) for w in own}
+    want = set()
+    for begin, end in ((0, 40), (40, 41), (41, 101)):
+        full = [i for i in range(begin, end) if words[i]]
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                run = full[a:b + 1]
+                total = words[run].sum()
+                if total >= 9 and (total - words[run[-1]] < 9 or total - words[run[0]] < 9):
+                    want.add((min(run, key=lambda i: (hashes[i], -i)), run[0], run[-1]))
+    assert got == want and len(set(at.tolist())) == len(at)
