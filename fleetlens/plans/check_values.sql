@@ -1,98 +1,6 @@
 -- Headroom statuses outside the five known values.
 -- Reference SQL for DuckDB over the exported tables, used to test the Spark job.
-WITH landed AS (
-    -- enabled float and unsigned items, first host, defaults and length cuts
-    SELECT itemid,
-           CASE WHEN len(hosts) > 0 THEN hosts[1].hostid ELSE 0 END AS hostid,
-           CASE WHEN len(hosts) > 0 THEN hosts[1].host ELSE '' END AS host,
-           substring(coalesce(name, ''), 1, 1024) AS name,
-           substring(coalesce(key_, ''), 1, 1024) AS key_,
-           substring(coalesce(units, ''), 1, 64) AS units,
-           coalesce(value_type, 0) AS value_type,
-           substring(delay, 1, 64) AS delay
-    FROM metric_items
-    WHERE status = 0 AND value_type IN (0, 3)
-),
-parsed AS (
-    SELECT itemid, hostid, host, name, key_, nullif(units, '') AS units, value_type, delay,
-           split_part(key_, '[', 1) AS metric_family,
-           CASE WHEN regexp_matches(key_, '(?s)\[.*\]')
-                THEN regexp_extract(key_, '(?s)\[(.*)\]', 1) END AS parameters,
-           lower(key_) LIKE 'zabbix[%' AS is_internal
-    FROM landed
-),
-catalog AS (
-    SELECT itemid, hostid, host, name, key_, units, value_type, delay, metric_family, parameters,
-           CASE WHEN metric_family = 'vfs.fs.dependent.size' THEN split_part(parameters, ',', 1) END AS filesystem,
-           CASE WHEN metric_family = 'vfs.fs.dependent.size' THEN split_part(parameters, ',', 2) END AS measurement_mode,
-           is_internal
-    FROM parsed
-),
-latest AS (
-    SELECT itemid, clock, num, value_min, value_avg, value_max, _loaded_at
-    FROM (SELECT *, row_number() OVER (
-                 PARTITION BY itemid, clock
-                 ORDER BY _loaded_at DESC NULLS LAST, num DESC NULLS LAST, value_avg DESC NULLS LAST,
-                          value_max DESC NULLS LAST, value_min DESC NULLS LAST) AS rn
-          FROM trend_loads)
-    WHERE rn = 1
-),
-hours AS (
-    SELECT l.itemid, c.hostid, c.host, c.name AS item_name, c.metric_family, c.filesystem,
-           c.measurement_mode, c.units, c.is_internal,
-           make_timestamp(l.clock * 1000000) AS hour_ts,
-           CAST(make_timestamp(l.clock * 1000000) AS DATE) AS day,
-           l.clock AS clock_epoch, l.num AS sample_count,
-           l.value_min, l.value_avg, l.value_max, l._loaded_at
-    FROM latest l JOIN catalog c USING (itemid)
-),
-fs AS (
-    SELECT *, first_value(value_avg) OVER (
-                  PARTITION BY host, hostid, filesystem, day
-                  ORDER BY hour_ts DESC, value_avg DESC NULLS LAST) AS last_avg
-    FROM hours
-    WHERE metric_family = 'vfs.fs.dependent.size' AND measurement_mode = 'pused'
-      AND NOT is_internal AND filesystem IS NOT NULL
-),
-daily AS (
-    SELECT host, hostid, filesystem, day,
-           avg(value_avg) AS pct_used_avg, max(value_max) AS pct_used_max, min(value_min) AS pct_used_min,
-           max(last_avg) AS pct_used_last, count(*) AS hours_observed, max(hour_ts) AS last_seen_at
-    FROM fs
-    GROUP BY host, hostid, filesystem, day
-),
-win AS (
-    SELECT *, CAST(date_diff('day', DATE '1970-01-01', day) AS DOUBLE) AS x
-    FROM daily
-    WHERE day >= CAST(DATE '2026-03-14' - INTERVAL 14 DAY AS DATE)
-),
-growth AS (
-    SELECT host, hostid, filesystem, count(*) AS days_observed, max(day) AS last_day,
-           arg_max_null(pct_used_last, day) AS pct_used_current,
-           CASE WHEN regr_count(pct_used_last, x) >= 2 THEN regr_slope(pct_used_last, x) END AS pct_per_day
-    FROM win
-    GROUP BY host, hostid, filesystem
-),
-forecast AS (
-    SELECT *, CAST(date_diff('day', last_day, DATE '2026-03-14') AS INTEGER) AS days_since_last_report,
-           CASE WHEN pct_per_day > 0.01 AND days_observed >= 5
-                THEN (100 - pct_used_current) / pct_per_day END AS days_to_full
-    FROM growth
-),
-headroom AS (
-    SELECT host, hostid, filesystem, last_day, days_observed, days_since_last_report,
-           CAST(round(CAST(pct_used_current AS DECIMAL(38, 12)), 2) AS DOUBLE) AS pct_used_current,
-           CAST(round(CAST(100 - pct_used_current AS DECIMAL(38, 12)), 2) AS DOUBLE) AS pct_free,
-           CAST(round(CAST(pct_per_day AS DECIMAL(38, 12)), 4) AS DOUBLE) AS pct_per_day,
-           CAST(round(CAST(days_to_full AS DECIMAL(38, 12)), 1) AS DOUBLE) AS days_to_full,
-           days_to_full AS days_to_full_exact,
-           CASE WHEN days_since_last_report >= 2 THEN 'stale'
-                WHEN days_to_full <= 7 OR pct_used_current >= 95 THEN 'critical'
-                WHEN days_to_full <= 30 OR pct_used_current >= 85 THEN 'warning'
-                WHEN days_to_full <= 90 THEN 'trending'
-                ELSE 'ok' END AS status
-    FROM forecast
-)
-SELECT status AS value, count(*) AS occurrences FROM headroom
+-- Each name between double at-signs stands for the reference SQL of that job, used as a subquery.
+SELECT status AS value, count(*) AS occurrences FROM (@@host_headroom@@)
 WHERE status IS NOT NULL AND status NOT IN ('ok', 'trending', 'warning', 'critical', 'stale')
 GROUP BY status
