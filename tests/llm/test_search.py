@@ -99,7 +99,7 @@ def test_neighbours_recall_and_order(spark):
     rows += [(2000 + i, rows[0][1], 1) for i in range(40)] + [(5, rows[5][1], 1)]
     rows += [(3000, None, 1), (3050, [0.0] * 24, 1), (3100, [math.nan] * 24, 1), (3150, [None] * 24, 1), (None, rows[1][1], 1), (3200, [1.0, 2.0], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank int")
-    found = neighbours.nearest(table, (table.vec_id % 50) == 0, block_rows=400, query_rows=20).collect()
+    found = neighbours.nearest(table, (table.vec_id % 50) == 0, block_values=400 * 24, query_rows=20).collect()
     ids = np.array([r[0] for r in rows[:1540]])
     vectors = np.array([r[1] for r in rows[:1540]])
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
