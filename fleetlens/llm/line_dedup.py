@@ -28,6 +28,7 @@ from fleetlens.session import new_work_dir, ship_package
 
 MIN_WORDS = 50
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+FREQUENT = 1_000  # a fingerprint is frequent if more than one place in so many has it, so there are fewer of them than this
 
 
 def line_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,8 +128,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "d
     found.write.parquet(path)
     found = spark.read.parquet(path)
     # Most texts end here: their fingerprints occur at one place only.
-    shared = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    joined = found.join(shared, "mark", "left_semi").select("key", "_text", "at", F.inline("around"))
+    shared = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    # Places of a frequent fingerprint stay where they are instead of meeting in one task.
+    frequent = F.broadcast(shared.where(F.col("n") > found.count() / FREQUENT).select("mark"))
+    others = found.join(frequent, "mark", "left_anti").join(shared.select("mark"), "mark", "left_semi")
+    joined = found.join(frequent, "mark", "left_semi").unionByName(others).select("key", "_text", "at", F.inline("around"))
     start = F.struct("key", "_text", (F.col("at") - F.col("above")).alias("first"))
     earliest = joined.groupBy("content").agg(F.min(start).alias("_earliest"), F.count("*").alias("_n")).where("_n > 1")
     later = joined.join(earliest, "content").where(start != F.col("_earliest"))

@@ -24,6 +24,7 @@ CLASSES = ("lower", "upper", "digit", "space", "mark", "symbol", "other")
 DOCUMENTS = "documents"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
+TASK_GROUPS = 64  # that tasks are divided into to find common words
 
 
 @dataclass(frozen=True)
@@ -147,9 +148,12 @@ def language_references(docs: DataFrame, limits: QualityLimits, text: str = "tex
     counted = (docs.select(language_of(lang).alias("lang"), F.col(text).cast("string"))
                .mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     is_class = F.col("word").startswith(" ")
-    # The rank is limited before rows are moved, so a language's whole vocabulary never meets in one task.
-    best = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    words = counted.where(~is_class).withColumn("place", best).where(F.col("place") <= limits.common_words).drop("place")
+    # Each task's own best words meet in groups of tasks first, so few of a language's words ever reach one task.
+    words = counted.where(~is_class).withColumn("group", F.spark_partition_id() % TASK_GROUPS)
+    for by in (["lang", "group"], ["lang"]):
+        best = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("n"), "word"))
+        words = words.withColumn("place", best).where(F.col("place") <= limits.common_words)
+    words = words.drop("place", "group")
     path = new_work_dir(docs.sparkSession, "languages")
     words.unionByName(counted.where(is_class)).write.parquet(path)
     return docs.sparkSession.read.parquet(path)

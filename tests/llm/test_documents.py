@@ -129,7 +129,9 @@ def plain_line_dedup(rows, min_words):
     return out
 
 
-def test_line_dedup_matches_plain_loops(spark):
+@pytest.mark.parametrize("frequent", [1, 1_000])
+def test_line_dedup_matches_plain_loops(spark, monkeypatch, frequent):
+    monkeypatch.setattr(line_dedup, "FREQUENT", frequent)
     rnd = random.Random(6)
     lines = [" ".join(rnd.choice("abcdefgh") * rnd.randint(1, 3) for _ in range(rnd.randint(0, 6))) for _ in range(25)]
     block = "\n".join(lines[:8])
